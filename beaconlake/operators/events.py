@@ -15,6 +15,7 @@ from beaconlake.functions import jsontext, querystring
 from beaconlake.functions.timecols import (
     col_of, day_text, instant, strict_bigint, wall_clock_seconds,
 )
+from beaconlake.operators import access_logs as al
 from beaconlake.operators.messages import fenced
 from beaconlake.schemas import EVENT_FIELDS
 
@@ -129,3 +130,35 @@ def event_message(df: DataFrame, out_col: str = "value") -> DataFrame:
 def with_daily_index(df: DataFrame, prefix: str, wall_col: str) -> DataFrame:
     name = F.concat(F.lit(prefix + "-"), day_text(wall_col)).alias("index_name")
     return df.select(name, *df.columns)
+
+
+def events_from_lines(lines: DataFrame, keep=(), log_col: str = "log", fallback_ms: int | None = None) -> DataFrame:
+    """Structure raw lines (placeholders kept) and extract the event of each request.
+
+    Every line keeps a row: `outcome` tags the line (see `parse_access_logs`)
+    and `event_outcome` its request, so one pass feeds both the events
+    (`line_event_rows`) and the reject output (`line_event_rejects`).
+    Placeholders carry an empty request and so give six empty strings.
+    """
+    parsed = al.parse_access_logs(lines, log_col)
+    unmatched = F.col("outcome") == al.UNMATCHED
+    fallback = F.lit(fallback_ms).cast("bigint") if fallback_ms is not None else al.processing_time_ms()
+    usable = F.col("outcome").isin(al.OK, al.UNMATCHED)
+    staged = parsed.select(*keep, F.col(log_col).alias("log"), "outcome",
+                           F.when(unmatched, F.lit("")).when(usable, F.col("request")).alias("request"),
+                           F.when(unmatched, fallback).otherwise(F.col("time_local")).alias("time_local"))
+    events = extract_events(staged, "request")
+    return events.withColumn("event_outcome", F.when(usable, F.col("event_outcome")))
+
+
+def line_event_rows(events: DataFrame, keep=()) -> DataFrame:
+    """The events of lines that structured and whose request decoded."""
+    return events.where(F.col("event_outcome") == OK).select(*keep, *EVENT_FIELDS)
+
+
+def line_event_rejects(events: DataFrame, keep=()) -> DataFrame:
+    """Lines that give no event: ``null_line``, ``bad_time`` or ``bad_escape``; `raw` is the line."""
+    reason = (F.when(F.col("outcome").isin(al.NULL_LINE, al.BAD_TIME), F.col("outcome"))
+              .when(F.col("event_outcome") == BAD_ESCAPE, F.lit(BAD_ESCAPE)))
+    return (events.select(*keep, F.col("log").alias("raw"), reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -97,19 +97,9 @@ def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- events from raw log lines ---------------------------------------------
 
 def raw_log_events(spark: SparkSession, data_dir: str, fallback_ms: int | None = REPLAY_FALLBACK_MS) -> DataFrame:
-    """Every raw line structured (placeholders kept) and its request turned into an event.
-
-    Carries `outcome` (of the line), `event_outcome` (of the request) and the
-    line itself, for the reject output.
-    """
-    parsed = al.parse_access_logs(landed(spark, data_dir, RAW_LOGS))
-    fallback = F.lit(fallback_ms).cast("bigint") if fallback_ms is not None else al.processing_time_ms()
-    unmatched = F.col("outcome") == al.UNMATCHED
-    staged = parsed.select(*KEYS, "kafka_ts", "log", "outcome",
-                           F.when(unmatched, F.lit("")).otherwise(F.col("request")).alias("request"),
-                           F.when(unmatched, fallback).otherwise(F.col("time_local")).alias("time_local"))
-    usable = staged.where(F.col("outcome").isin(al.OK, al.UNMATCHED))
-    return ev.extract_events(usable, "request")
+    """Every raw line structured (placeholders kept) and its request turned into an event."""
+    return ev.events_from_lines(landed(spark, data_dir, RAW_LOGS), keep=[*KEYS, "kafka_ts"],
+                                fallback_ms=fallback_ms)
 
 
 def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +116,8 @@ def log_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that cannot become events: null_line, bad_time or bad_escape."""
-    parsed = al.parse_access_logs(landed(spark, data_dir, RAW_LOGS))
-    line_rejects = al.access_log_rejects(parsed, keep=KEYS, reasons=(al.NULL_LINE, al.BAD_TIME))
-    matched = parsed.where(F.col("outcome") == al.OK).select(*KEYS, "log", "request")
-    escapes = (ev.extract_events(matched, "request")
-               .where(F.col("event_outcome") == ev.BAD_ESCAPE)
-               .select(*KEYS, F.col("log").alias("raw"), F.lit(ev.BAD_ESCAPE).alias("reason")))
-    return once_per_message(line_rejects.unionByName(escapes))
+    events = raw_log_events(spark, data_dir)
+    return once_per_message(ev.line_event_rejects(events, keep=KEYS))
 
 
 def log_event_documents(spark: SparkSession, data_dir: str, prefix: str = EVENT_INDEX_PREFIX,
@@ -167,9 +152,14 @@ def access_record_documents(spark: SparkSession, data_dir: str, zone: str = ZONE
 
 
 def record_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event of each parsed record's request: `event_outcome` tags NULL requests and bad escapes."""
-    rows = rec.strict_records(parsed_access_records(spark, data_dir), keep=KEYS)
-    return ev.extract_events(rows.select(*KEYS, "request"), "request")
+    """The event of each parsed record's request: `event_outcome` tags NULL requests and bad escapes.
+
+    Only the request matters here: a record whose time_local does not
+    convert still gives its event.
+    """
+    parsed = parsed_access_records(spark, data_dir)
+    rows = parsed.where(F.col("outcome").isin(rec.OK, rec.BAD_TIME_LOCAL)).select(*KEYS, "request")
+    return ev.extract_events(rows, "request")
 
 
 def request_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ rec AS (
          time_local_text IS NULL OR time_local IS NOT NULL AS usable
   FROM obj),
 q AS (
-  SELECT *, regexp_extract(request, '\S+ /\S+\?(\S+)', 1) AS q FROM rec WHERE usable),
+  SELECT *, regexp_extract(request, '\S+ /\S+\?(\S+)', 1) AS q FROM rec),
 d AS (
   SELECT *,
          regexp_matches(q, '%([^0-9A-Fa-f]|[0-9A-Fa-f]([^0-9A-Fa-f]|$)|$)') AS bad,
