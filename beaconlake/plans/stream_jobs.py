@@ -38,20 +38,22 @@ def _source(df: DataFrame, dedupe_delay: str | None) -> DataFrame:
     return runner.once_per_message_stream(df, dedupe_delay) if dedupe_delay else df
 
 
-def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None) -> DataFrame:
-    rows = al.structure_access_logs(tagged, keep=KEYS, fallback_ms=fallback_ms)
-    return al.with_daily_index(al.access_log_documents(rows, zone, keep=KEYS), prefix, "time_local")
+def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None, keys=KEYS) -> DataFrame:
+    rows = al.structure_access_logs(tagged, keep=keys, fallback_ms=fallback_ms)
+    return al.with_daily_index(al.access_log_documents(rows, zone, keep=keys), prefix, "time_local")
 
 
 def logs_to_daily_log_index(lines: DataFrame, write_documents, checkpoint: str, prefix: str = LOG_INDEX_PREFIX,
                             zone: str = ZONE, fallback_ms: int | None = None, write_rejects=None,
-                            dedupe_delay: str | None = None, processing_time: str | None = None) -> StreamingQuery:
+                            dedupe_delay: str | None = None, processing_time: str | None = None,
+                            keys=KEYS) -> StreamingQuery:
     """Raw nginx lines to log documents routed by their own day; placeholders for unmatched lines
-    carry the processing time (or `fallback_ms`)."""
+    carry the processing time (or `fallback_ms`). `keys` are the source columns kept on every
+    document (the topic coordinates; none for a folder of log files)."""
     tagged = al.parse_access_logs(_source(lines, dedupe_delay))
     write = runner.fan_out(
-        (lambda b: log_documents_of(b, prefix, zone, fallback_ms), write_documents),
-        (lambda b: al.access_log_rejects(b, keep=KEYS), write_rejects))
+        (lambda b: log_documents_of(b, prefix, zone, fallback_ms, list(keys)), write_documents),
+        (lambda b: al.access_log_rejects(b, keep=list(keys)), write_rejects))
     return runner.start(tagged, write, checkpoint, processing_time=processing_time)
 
 
