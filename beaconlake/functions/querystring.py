@@ -21,6 +21,8 @@ Rules, all evaluated by JVM built-ins:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,14 +44,29 @@ def has_bad_escape(query: Column | str) -> Column:
     return (F.instr(query, "%") > 0) & query.rlike(BAD_ESCAPE_PATTERN)
 
 
-def last_value(parts: Column, key: str) -> Column:
-    """Value of the last part whose key equals `key`, or NULL if none has it."""
-    last = F.try_element_at(F.filter(parts, lambda p: F.split_part(p, F.lit("="), F.lit(1)) == F.lit(key)),
-                            F.lit(-1))
-    return F.when(last.isNotNull(), F.split_part(last, F.lit("="), F.lit(2)))
+# Marks a found key in the rewrite below; the searched text starts with "&",
+# so an unchanged (unmatched) text never starts with it.
+_FOUND = "\u0001"
+
+
+def last_value(decoded: Column, key: str) -> Column:
+    """Value of the last "&"-separated part whose key is `key`, or NULL if no part has it.
+
+    One greedy regex over "&" + query: the longest prefix ending in "&key"
+    followed by "=", "&" or the end selects the last occurrence, and the
+    value is the text up to the next "=" or "&".
+    """
+    pattern = r"(?s)\A.*&" + re.escape(key) + r"(?:=([^&=]*)[^&]*)?(?:&.*)?\z"
+    rewritten = F.regexp_replace(F.concat(F.lit("&"), decoded), pattern, _FOUND + "$1")
+    return F.when(F.startswith(rewritten, F.lit(_FOUND)), F.substring(rewritten, 2, 1 << 30))
+
+
+def decode_query(query: Column | str) -> Column:
+    """The query decoded as UTF-8 form encoding ("+" is a space); NULL if undecodable."""
+    return F.try_url_decode(col_of(query))
 
 
-def event_fields(query: Column | str) -> list[Column]:
-    """The six event fields of a non-empty, decodable query."""
-    parts = F.split(F.try_url_decode(col_of(query)), "&")
-    return [last_value(parts, key).alias(key) for key in EVENT_FIELDS]
+def event_fields(decoded: Column | str) -> list[Column]:
+    """The six event fields of a decoded, non-empty query."""
+    decoded = col_of(decoded)
+    return [last_value(decoded, key).alias(key) for key in EVENT_FIELDS]

@@ -43,10 +43,11 @@ def extract_events(df: DataFrame, request_col: str = "request", outcome_col: str
     outcome = (F.when(request.isNull(), F.lit(NULL_REQUEST))
                .when(~no_query & bad, F.lit(BAD_ESCAPE))
                .otherwise(F.lit(OK)))
-    decodable = ~no_query & ~bad
-    fields = [F.when(no_query, F.lit("")).when(decodable, c).alias(name)
-              for name, c in zip(EVENT_FIELDS, querystring.event_fields(q))]
-    return fenced(staged, keep, [outcome.alias(outcome_col), *fields])
+    decoded = F.when(~no_query & ~bad, querystring.decode_query(q))
+    staged = fenced(staged, [*keep, "_q"], [outcome.alias(outcome_col), decoded.alias("_d")])
+    fields = [F.when(F.col("_q") == F.lit(""), F.lit("")).otherwise(c).alias(name)
+              for name, c in zip(EVENT_FIELDS, querystring.event_fields("_d"))]
+    return fenced(staged, keep, [F.col(outcome_col), *fields])
 
 
 def parse_event_records(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -37,5 +37,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound and per row, so a file written as one row group
+    would otherwise be parsed by one task. Large inputs scan into many
+    splits and are returned unchanged, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name])
+    return spread(read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name]))
