@@ -56,3 +56,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/beaconlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder `DataFrame.checkpoint` writes to: the session's `spark.checkpoint.dir`."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = work_dir(spark, "checkpoints").rsplit("/beaconlake/", 1)[0]
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()

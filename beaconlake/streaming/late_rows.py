@@ -13,24 +13,32 @@ row per part — are joined back by part number.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beaconlake.fs import ensure_checkpoint_dir
 from beaconlake.functions.timecols import MINUTE_MS, window_start_ms
 
 
-def _running_max_before(batches):
-    # Rows arrive sorted by arrival time within their part.
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(local_before=pd.Series(dtype="Int64"))
-            continue
-        per_time = pdf.groupby("arrival", sort=True)["ts"].max()
-        before = per_time.cummax().shift(1)
-        pdf = pdf.assign(local_before=pdf["arrival"].map(before).astype("Int64"))
-        yield pdf
+def _running_max_before():
+    """Per-partition running maximum of `ts` over strictly earlier arrivals.
+
+    Built as a closure so it ships to Python workers by value; it needs only
+    pandas there.
+    """
+    def run(batches):
+        import pandas as pd
+
+        # Rows arrive sorted by arrival time within their part.
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(local_before=pd.Series(dtype="Int64"))
+                continue
+            per_time = pdf.groupby("arrival", sort=True)["ts"].max()
+            before = per_time.cummax().shift(1)
+            yield pdf.assign(local_before=pdf["arrival"].map(before).astype("Int64"))
+    return run
 
 
 def late_rows(events: DataFrame, evt: str = "pv", delay_ms: int = 5000, size_ms: int = MINUTE_MS,
@@ -42,6 +50,7 @@ def late_rows(events: DataFrame, evt: str = "pv", delay_ms: int = 5000, size_ms:
     """
     spark = events.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     timed = events.where(F.col("ts").isNotNull()).withColumn("arrival", F.unix_micros("kafka_ts"))
     ranged = timed.repartitionByRange(parts, "arrival").sortWithinPartitions("arrival").checkpoint()
     with_part = ranged.withColumn("part", F.spark_partition_id())
@@ -49,7 +58,7 @@ def late_rows(events: DataFrame, evt: str = "pv", delay_ms: int = 5000, size_ms:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before_part = part_max.select("part", F.max("part_max").over(earlier).alias("parts_before"))
     schema = T.StructType(with_part.schema.fields + [T.StructField("local_before", T.LongType())])
-    local = with_part.mapInPandas(_running_max_before, schema)
+    local = with_part.mapInPandas(_running_max_before(), schema)
     joined = local.join(F.broadcast(before_part), "part")
     m = F.greatest(F.col("parts_before"), F.col("local_before"))
     window_end = window_start_ms("ts", size_ms) + F.lit(size_ms)
