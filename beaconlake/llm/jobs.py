@@ -5,15 +5,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconlake.fs import work_dir
 from beaconlake.llm.compression_quality import compression_quality
+from beaconlake.llm.hidden_markov import sequence_scores
+from beaconlake.llm.language_spans import language_spans
+from beaconlake.llm.quality_classifier import quality_scores
 from beaconlake.llm.sharding import ring_shards
 from beaconlake.llm.simhash_links import simhash_groups
 from beaconlake.llm.source_mixing import mix_sources
 from beaconlake.llm.template_decontamination import leaked_items
 from beaconlake.llm.token_counts import count_tokens
+from beaconlake.llm.web_archives import read_archives, write_archives
 
 SHARDS = 24
 TOKENIZER = "byte_bpe_50k.json"
@@ -71,3 +76,39 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, os.path.join(folder, TOKENIZER)).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether the checksum of a document's id puts it into the part kept for tests."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~held_out(5, 0))
+    return quality_scores(docs, labels).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: what each record says of its payload."""
+    folder = work_dir(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder, payloads=False)
+    sound = F.when(F.col("problem").isNull(), F.col("page_id")).otherwise(
+        F.raise_error(F.concat_ws(" ", "archive", "offset", "problem")).cast("long"))
+    return records.select(sound.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and the language spans of each document, learned from two thirds of them."""
+    docs = table(spark, data_dir, "documents")
+    return language_spans(docs.select("doc_id", "text"), docs.where(~held_out(3, 1))).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a hidden Markov and a unigram model of six sevenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return sequence_scores(docs, docs.where(~held_out(7, 2))).select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.fs import ensure_checkpoint_dir
+
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs km/h mph ms hz khz mhz ghz kb mb gb tb "
          "v kv w kw mw j kj cal kcal pa kpa bar c f k usd eur gbp percent dollars euros pounds cents metres meters "
@@ -19,25 +21,25 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs km/
          "months years degrees").split()
 # A window needs so many plain words, so that runs of names or numbers match nothing.
 PLAIN_WORDS = 3
-# Benchmark windows up to this number are broadcast, about 32 bytes each; more are joined by a shuffle.
-BROADCAST_WINDOWS = 1_000_000
+# Tables of up to so many narrow rows are broadcast, some 50 MB; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+PUNCTUATION = r"[!-/:-@\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3001-\u303f]+"
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case words without punctuation, split by single spaces; names keep a leading mark.
+    """The text in lower case without punctuation; names keep a leading mark.
 
     A name is a capitalised word that does not start a sentence.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:]\s)\p{Lu}(?=\p{Ll})", NAME + "$0")
-    bare = F.regexp_replace(named, r"[^\p{L}\p{N}\s" + NAME + "]+", "")
-    return F.trim(F.regexp_replace(F.lower(bare), r"\s+", " "))
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;:]\s\p{Lu})(?=\p{Ll})", NAME + "$0")
+    return F.trim(F.lower(F.regexp_replace(named, PUNCTUATION, "")), F.lit(" \t\r\n"))
 
 
 def template_of(words: Column) -> Column:
     """`plain_words` with placeholders; the number of words stays the same."""
     names = F.regexp_replace(words, NAME + r"\S*+", NAME)
-    numbers = F.regexp_replace(names, r"(?<!\S)[^\s\p{N}]*+\p{N}\S*+", NUMBER)
-    return F.regexp_replace(numbers, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?!\\S)", UNIT)
+    numbers = F.regexp_replace(names, r"\p{N}(?<!\S\p{N})\S*+", NUMBER)
+    return F.regexp_replace(numbers, f"{NUMBER} (?:{'|'.join(UNITS)})(?!\\S)", f"{NUMBER} {UNIT}")
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,16 +48,24 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _windows(template: Column, size: int) -> Column:
-    """Hashes of all windows of `size` template words, in order."""
-    return bound(F.split(template, " "), lambda words: F.transform(
-        F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
+    """Hashes of every window of template words, in order; NULL for fewer words."""
+    def windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - size)
+        return F.when(F.size(words) >= size, F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(size)))))
+
+    return bound(F.split(template, r"\s+"), windows)
 
 
-def _slots(words: Column, template: Column) -> Column:
+def _slots(words: Column) -> Column:
     """(position, value) of each placeholder."""
-    both = F.zip_with(F.split(words, " "), F.split(template, " "), lambda w, t: F.struct(w.alias("value"), t.alias("kind")))
-    placed = F.transform(both, lambda s, i: F.struct(i.alias("at"), s.value.alias("value"), s.kind.alias("kind")))
-    return F.filter(placed, lambda s: s.kind.isin(NAME, NUMBER, UNIT))
+    both = F.arrays_zip(F.split(words, r"\s+").alias("value"), F.split(template_of(words), r"\s+").alias("kind"))
+    placed = F.transform(both, lambda s, i: F.struct(i.alias("at"), s["value"].alias("value"), s["kind"].alias("kind")))
+    return F.filter(placed, lambda s: s["kind"].isin(NAME, NUMBER, UNIT))
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`df`, marked for broadcast if it has at most so many rows; larger tables are joined by a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
@@ -68,36 +78,31 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     placeholder stands for one value only. Items of fewer than `window` words
     and NULL texts match nothing.
     """
-    spark = texts.sparkSession
-
-    def templates(df: DataFrame, column: str, *keep: Column) -> DataFrame:
-        enough = df.select(*keep, plain_words(F.col(column)).alias("words"))
-        typed = enough.withColumn("template", template_of(F.col("words")))
-        return typed.where(F.size(F.split("template", " ")) >= window)
-
-    items = templates(benchmark.distinct(), item_text, F.col(item).alias("item_id"))
-    placeholders = F.size(F.filter(F.slice(F.split("template", " "), F.col("item_at") + 1, window),
+    ensure_checkpoint_dir(texts.sparkSession)
+    items = (benchmark.select(F.col(item).alias("item_id"), plain_words(F.col(item_text)).alias("words")).distinct()
+             .withColumn("template", template_of(F.col("words"))))
+    placeholders = F.size(F.filter(F.slice(F.split("template", r"\s+"), F.col("item_at") + 1, window),
                                    lambda w: w.isin(NAME, NUMBER, UNIT)))
     item_windows = (items.select("item_id", "template", F.posexplode(_windows(F.col("template"), window)).alias(
                         "item_at", "hash"))
-                    .where(placeholders <= max(0, window - PLAIN_WORDS)).select("item_id", "item_at", "hash"))
+                    .where(placeholders <= max(0, window - PLAIN_WORDS)).select("item_id", "item_at", "hash").checkpoint())
     lengths = item_windows.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows"))
-    if item_windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
-        item_windows = F.broadcast(item_windows)
 
-    typed = templates(texts, text, F.xxhash64(text).alias("text_id"))
-    hits = (typed.select("text_id", F.posexplode(_windows(F.col("template"), window)).alias("at", "hash"))
-            .join(item_windows, "hash")
-            .select("text_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    windows = _windows(template_of(plain_words(F.col(text))), window)
+    hits = (texts.select(F.xxhash64(text).alias("text_id"), F.posexplode(windows).alias("at", "hash"))
+            .join(broadcast_if_small(item_windows), "hash")
+            .select("text_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+            .distinct().checkpoint())
 
     # Values behind the placeholders where item and text line up.
-    slots = items.select("item_id", F.explode(_slots(F.col("words"), F.col("template"))).alias("slot"))
+    slots = items.select("item_id", F.explode(_slots(F.col("words"))).alias("slot"))
     slots = slots.select("item_id", F.col("slot.at").alias("slot_at"), F.col("slot.value").alias("item_value"))
-    expected = (hits.join(slots, "item_id").where("slot_at BETWEEN item_at AND item_at + " + str(window - 1))
+    expected = (hits.join(slots, "item_id").where(F.col("slot_at").between(F.col("item_at"), F.col("item_at") + window - 1))
                 .select("text_id", "item_id", "shift", "item_value", (F.col("slot_at") + F.col("shift")).alias("at"))
-                .distinct())
-    found = (typed.join(expected.select("text_id").distinct(), "text_id", "left_semi")
-             .select("text_id", F.explode(_slots(F.col("words"), F.col("template"))).alias("slot"))
+                .distinct().checkpoint())
+    found = (texts.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
+             .join(broadcast_if_small(expected.select("text_id").distinct()), "text_id", "left_semi")
+             .select("text_id", F.explode(_slots(plain_words(F.col("text")))).alias("slot"))
              .select("text_id", F.col("slot.at").alias("at"), F.col("slot.value").alias("value")).distinct())
     one_to_one = ((F.count_distinct("item_value") == F.count_distinct("item_value", "value"))
                   & (F.count_distinct("value") == F.count_distinct("item_value", "value")))
@@ -108,7 +113,8 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     return (agreed.groupBy("text_id", "item_id")
             .agg(F.count_distinct("item_at").alias("n"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
             .join(lengths, "item_id").withColumn("coverage", F.col("n") / F.col("item_windows"))
-            .where(F.col("coverage") >= min_coverage).select("text_id", "item_id", "coverage", "changed_slots"))
+            .where(F.col("coverage") >= min_coverage)
+            .select("text_id", "item_id", "coverage", "changed_slots").checkpoint())
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -119,7 +125,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     with a NULL key. Clean documents do not appear.
     """
     found = contaminated_texts(docs.select(text), benchmark, text=text, **options)
-    return (docs.select(key, F.xxhash64(text).alias("text_id")).join(found, "text_id")
+    return (docs.select(key, F.xxhash64(text).alias("text_id")).join(broadcast_if_small(found), "text_id")
             .select(key, "item_id", "coverage", "changed_slots"))
 
 
@@ -127,4 +133,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **o
     """`docs` without the documents that hold a benchmark item; NULL texts stay."""
     found = contaminated_texts(docs.select(text), benchmark, text=text, **options).select("text_id").distinct()
     marked = docs.withColumn("__text_id", F.xxhash64(text))
-    return marked.join(found, F.col("__text_id") == F.col("text_id"), "left_anti").drop("__text_id")
+    return marked.join(broadcast_if_small(found), F.col("__text_id") == F.col("text_id"), "left_anti").drop("__text_id")
