@@ -11,10 +11,13 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +43,6 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def ending(word: bytes) -> int:
-    return OWN + zlib.crc32(word[-3:]) % ENDINGS
-
-
 def word_counts(training: DataFrame, text: str) -> DataFrame:
     """(`word`, `n`, `class`) over all training texts; tasks count their own words first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,20 +64,34 @@ def word_counts(training: DataFrame, text: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).withColumn("class", own.cast("int")))
 
 
-class Classes:
-    """Numbers words by class; `at_hand` maps frequent words to (class, count)."""
+@dataclass
+class Frequent:
+    """The most frequent words with their classes and counts."""
+    words: list[bytes]
+    classes: np.ndarray
+    counts: np.ndarray
+
+
+class Codes:
+    """Numbers words: frequent ones by rank, others by their ending's class.
+
+    `classes` and `logs` give the class and log10(count + 1) of each number;
+    the logs of other words are 0, as their counts are not at hand.
+    """
 
-    def __init__(self, at_hand: dict[bytes, tuple[int, int]]):
-        self.own = {w: c for w, (c, _) in at_hand.items()}
-        self.recent: dict[bytes, int] = {}
+    def __init__(self, frequent: Frequent):
+        self.ranks = {w: i for i, w in enumerate(frequent.words)}
+        self.rare = len(self.ranks)
+        self.known = dict(self.ranks)
+        self.classes = np.r_[frequent.classes, OWN + np.arange(ENDINGS)].astype(np.int64)
+        self.logs = np.r_[np.log10(frequent.counts + 1.0), np.zeros(ENDINGS)]
 
-    def of(self, words: list[bytes]) -> list[int]:
-        if len(self.recent) > 3 * AT_HAND:
-            self.recent.clear()
-        for w in set(words).difference(self.own, self.recent):
-            self.recent[w] = ending(w)
-        own, recent = self.own, self.recent
-        return [own[w] if w in own else recent[w] for w in words]
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self.known) > 4 * AT_HAND:
+            self.known = dict(self.ranks)
+        for w in set(words).difference(self.known):
+            self.known[w] = self.rare + zlib.crc32(w[-3:]) % ENDINGS
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
 class Model:
@@ -150,20 +163,20 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> n
     return np.concatenate([np.stack(found, 1), moves * model.moves, share[starts].sum(0)[None]])
 
 
-def train(training: DataFrame, text: str, at_hand, shares: np.ndarray) -> Model:
+def train(training: DataFrame, text: str, frequent: Broadcast, shares: np.ndarray) -> Model:
     """Baum-Welch: tasks add up expected counts, Spark sums them, each step makes a new model."""
     spark, model = training.sparkSession, Model.first(shares)
     for number, part in enumerate(STEPS):
         now = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            classes, total = Classes(at_hand.value), np.zeros((CLASSES + STATES + 1, STATES))
+            codes, total = Codes(frequent.value), np.zeros((CLASSES + STATES + 1, STATES))
             for batch in batches:
                 for group in groups_of(batch["text"].tolist(), CHARACTERS_AT_ONCE):
                     words = [tokens_of(t) for t in group]
                     lengths = [min(SEQUENCE, len(ws) - i) for ws in words for i in range(0, len(ws), SEQUENCE)]
-                    ids = np.array(classes.of([w for ws in words for w in ws]), np.int64)
-                    total += expected_counts(now.value, ids, np.array(lengths))
+                    classes = codes.classes[codes.of(list(chain.from_iterable(words)))]
+                    total += expected_counts(now.value, classes, np.array(lengths))
             out = pd.DataFrame(total, columns=COLUMNS)
             out.insert(0, "row", range(len(total)))
             yield out[total.any(axis=1)]
@@ -190,53 +203,56 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = word_counts(training, text).checkpoint()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(AT_HAND).collect()
-    at_hand = spark.sparkContext.broadcast({
-        bytes(r["word"]): (i if i < OWN else r["class"], r["n"]) for i, r in enumerate(frequent)})
+    top = counts.orderBy(F.desc("n"), "word").limit(AT_HAND).collect()
+    frequent = spark.sparkContext.broadcast(Frequent(
+        [bytes(r["word"]) for r in top], np.array([i if i < OWN else r["class"] for i, r in enumerate(top)], np.int64),
+        np.array([r["n"] for r in top], np.int64)))
     # Tokens and distinct words of each class; words with a class of their own leave their ending's.
     n, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         n[r["class"]], distinct[r["class"]] = r["n"], r["words"]
     total, vocabulary = int(n.sum()), int(distinct.sum())
-    for i, r in enumerate(frequent[:OWN]):
+    for i, r in enumerate(top[:OWN]):
         n[i] = r["n"]
         n[r["class"]] -= r["n"]
         distinct[r["class"]] -= 1
     shares = (n + 1) / (n + 1).sum()
-    model = spark.sparkContext.broadcast(train(training, text, at_hand, shares))
+    model = spark.sparkContext.broadcast(train(training, text, frequent, shares))
     rest = np.log10(n + distinct + 1)
     unigram = float(np.log10(total + vocabulary + 1))
     tables = spark.sparkContext.broadcast(rest)
 
-    @F.pandas_udf("n_tokens long, n_near long, near double, near_base double, rare array<struct<word:binary,times:int>>")
+    @F.pandas_udf("n_tokens long, n_near long, near double, near_base double, rare array<binary>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, classes, rest_ = at_hand.value, Classes(at_hand.value), tables.value
-        logs = {w: np.log10(c + 1) for w, (_, c) in known.items()}
+        codes = Codes(frequent.value)
+        within = np.where(codes.classes < OWN, 0.0, codes.logs - tables.value[codes.classes])
         for batch in batches:
             out = []
             for group in groups_of([t or "" for t in batch], CHARACTERS_AT_ONCE):
                 words = [tokens_of(t) for t in group]
                 lengths = np.array([len(ws) for ws in words])
-                ids = np.array(classes.of([w for ws in words for w in ws]), np.int64)
                 starts = np.cumsum(np.r_[0, lengths[:-1]])
-                within = np.add.reduceat(np.where(ids < OWN, 0.0, -rest_[ids]), starts)
-                within += log_likelihoods(model.value, ids, lengths)
-                for ws, start, score in zip(words, starts, within):
-                    near = [logs[w] for w in ws if w in logs]
-                    shared = ids[start:start + len(ws)] >= OWN
-                    own = sum(logs[w] for w, s in zip(ws, shared.tolist()) if s and w in logs)
-                    rare = Counter(w for w in ws if w not in logs)
-                    out.append((len(ws), len(near), score + own, sum(near),
-                                [{"word": w, "times": c} for w, c in rare.items()]))
-            yield pd.DataFrame(out, columns=["n_tokens", "n_near", "near", "near_base", "rare"])
+                flat = list(chain.from_iterable(words))
+                numbers = codes.of(flat)
+                scores = log_likelihoods(model.value, codes.classes[numbers], lengths)
+                scores += np.add.reduceat(within[numbers], starts)
+                far = np.flatnonzero(numbers >= codes.rare)
+                cuts = np.searchsorted(far, np.r_[starts, len(flat)]).tolist()
+                rare = [flat[i] for i in far.tolist()]
+                out.append(pd.DataFrame({
+                    "n_tokens": lengths, "n_near": lengths - np.diff(cuts), "near": scores,
+                    "near_base": np.add.reduceat(codes.logs[numbers], starts),
+                    "rare": [rare[a:b] for a, b in zip(cuts, cuts[1:])]}))
+            yield pd.concat(out) if out else pd.DataFrame(
+                {c: [] for c in ("n_tokens", "n_near", "near", "near_base", "rare")})
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     measured = (docs.drop(*new).withColumn("__row", F.monotonically_increasing_id())
                 .withColumn("__near", measure(F.col(text).cast("string"))).checkpoint())
-    # Counts of the other words: one row per document and word, joined by word.
-    rare = measured.select("__row", F.explode("__near.rare").alias("rare")).select("__row", "rare.word", "rare.times")
+    # Counts of the other words are joined by word.
+    rare = measured.select("__row", F.explode("__near.rare").alias("word"))
     far = (rare.join(counts.select("word", "n"), "word").groupBy("__row")
-           .agg(F.sum("times").alias("__n"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("__far")))
+           .agg(F.count("*").alias("__n"), F.sum(F.log10(F.col("n") + 1)).alias("__far")))
     tokens, near = F.col("__near.n_tokens"), F.coalesce("__far", F.lit(0.0))
     return (measured.join(far, "__row", "left")
             .withColumns({"n_tokens": tokens, "n_known": F.col("__near.n_near") + F.coalesce("__n", F.lit(0)),

@@ -4,8 +4,8 @@ each word, and a Viterbi path with a price for switching labels the spans."""
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,14 +35,18 @@ CHARACTERS_AT_ONCE = 3_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def trigrams(word: str) -> list[int]:
-    """Buckets of the letter trigrams of a word with its ends."""
-    raw = f" {word} ".lower().encode("utf-32-le")
-    return [zlib.crc32(raw[i:i + 12]) % BUCKETS for i in range(0, len(raw) - 8, 4)]
+def letter_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of the letter trigrams of all words end to end, where each word starts, and its script.
 
-
-def script(word: str) -> int:
-    return int(SCRIPT_OF[np.searchsorted(STARTS, ord(word[0]), "right") - 1])
+    A trigram is a letter with both neighbours; a space stands at either end of a word.
+    """
+    codes = np.frombuffer(f" {' '.join(words)} ".lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    spaces = codes == 32
+    hashes = codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1] * np.uint64(0x85EBCA77) + codes[2:] * np.uint64(0xC2B2AE3D)
+    inner = ~spaces[1:-1]
+    starts = np.flatnonzero(spaces[:-1])
+    scripts = SCRIPT_OF[np.searchsorted(STARTS, codes[starts + 1], "right") - 1]
+    return ((hashes >> np.uint64(7)) % np.uint64(BUCKETS)).astype(np.int64)[inner], starts - np.arange(len(starts)), scripts
 
 
 def learn(docs: DataFrame, text: str, lang: str, key: str) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -65,9 +69,9 @@ def learn(docs: DataFrame, text: str, lang: str, key: str) -> tuple[list[str], n
         found = np.zeros((BUCKETS + len(SCRIPTS), len(languages)), np.int64)
         for batch in batches:
             for text_, name in zip(batch["text"], batch["lang"]):
-                words = LETTERS.findall(text_)
-                grams = [g for w in words for g in trigrams(w)] + [BUCKETS + script(w) for w in words]
-                found[:, languages.index(name)] += np.bincount(np.array(grams, np.int64), minlength=len(found))
+                if words := LETTERS.findall(text_):
+                    grams, _, scripts = letter_features(words)
+                    found[:, languages.index(name)] += np.bincount(np.r_[grams, BUCKETS + scripts], minlength=len(found))
         feature, language = np.nonzero(found)
         yield pd.DataFrame({"feature": feature, "language": language, "n": found[feature, language]})
 
@@ -94,25 +98,24 @@ class SpanLabeller:
     def _learn_words(self, words: set[str]) -> None:
         if len(self.rows) > CACHED_WORDS:
             self.rows, self.scores = {}, np.zeros((0, self.n))
-        new = [w for w in words if w not in self.rows]
+        new = list(words.difference(self.rows))
         if new:
-            grams = [trigrams(w) for w in new]
-            starts = np.cumsum([0, *map(len, grams[:-1])])
-            scores = np.add.reduceat(self.grams[np.array([g for gs in grams for g in gs])], starts)
+            grams, starts, scripts = letter_features(new)
+            scores = np.add.reduceat(self.grams[grams], starts)
             scores -= scores.max(1, keepdims=True)
             # One word may speak for a language, but not drown a long span.
-            scores = np.maximum(scores, -8.0) + self.price[[script(w) for w in new]]
+            scores = np.maximum(scores, -8.0) + self.price[scripts]
             self.rows.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate([self.scores, scores])
 
     def label(self, texts: list[str]) -> list[np.ndarray]:
         """For each text the language number of each of its words."""
         words = [LETTERS.findall(t) for t in texts]
-        self._learn_words({w for ws in words for w in ws})
+        self._learn_words(set(chain.from_iterable(words)))
         lengths = np.array([len(ws) for ws in words])
         order = np.argsort(-lengths, kind="stable")
         starts = np.cumsum(np.r_[0, lengths[:-1]])[order]
-        rows = np.fromiter((self.rows[w] for ws in words for w in ws), np.int64, int(lengths.sum()))
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(words)), np.int64, int(lengths.sum()))
         # All texts advance together, one word a step; shorter ones drop out.
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
         best = np.zeros((len(texts), self.n))

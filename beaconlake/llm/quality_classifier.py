@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,8 +48,7 @@ class Buckets:
         for w in {w for ws in words for w in ws}.difference(self.known):
             self.known[w] = zlib.crc32(w.encode()) % BUCKETS
         sizes = np.array([len(ws) for ws in words], np.int64)
-        get = self.known.__getitem__
-        return np.fromiter((b for ws in words for b in map(get, ws)), np.int64, int(sizes.sum())), sizes
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum())), sizes
 
 
 def word_vectors(docs: DataFrame, text: str) -> np.ndarray:
@@ -83,14 +83,14 @@ def word_vectors(docs: DataFrame, text: str) -> np.ndarray:
 def pool(vectors: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Mean and spread of the word vectors of each text, and whether it has words at all."""
     out = np.zeros((len(sizes), 2 * SIZE + 1), np.float32)
-    some = np.flatnonzero(sizes)
-    if len(some):
-        starts, n = np.cumsum(np.r_[0, sizes[some][:-1]]), sizes[some][:, None]
-        words = vectors[ids]
-        mean = np.add.reduceat(words, starts) / n
-        words *= words
-        spread = np.sqrt(np.maximum(np.add.reduceat(words, starts) / n - mean * mean, 0))
-        out[some] = np.concatenate([mean, spread, np.ones_like(mean[:, :1])], axis=1)
+    words, end = vectors[ids], 0
+    for row, n in zip(out, sizes.tolist()):
+        own, end = words[end:end + n], end + n
+        if n:
+            mean = np.einsum("ij->j", own) / n
+            row[:SIZE] = mean
+            row[SIZE:-1] = np.sqrt(np.maximum(np.einsum("ij,ij->j", own, own) / n - mean * mean, 0))
+            row[-1] = 1
     return out
 
 
