@@ -59,11 +59,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and the slot of each document, on a ring that fills all shards alike."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
     whole = F.coalesce("text", F.lit(""))
-    return ring_shards(docs, SHARDS).select(
-        "doc_id", (F.octet_length(whole) + F.lit(8)).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(whole) + F.lit(8)).cast("long").alias("size"), F.crc32(whole).alias("text_crc32"))
+    return ring_shards(docs, SHARDS, content="text_crc32").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

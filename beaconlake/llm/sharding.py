@@ -70,25 +70,25 @@ def place_runs(counts: dict[int, int], n_shards: int, virtual_nodes: int, load_f
     return runs
 
 
-def ring_shards(docs: DataFrame, n_shards: int, key: str = "doc_id", text: str = "text",
+def ring_shards(docs: DataFrame, n_shards: int, key: str = "doc_id", content: str = "text",
                 virtual_nodes: int = 128, load_factor: float = 1.0) -> DataFrame:
     """`docs` with `shard` and `slot`, a gapless number from 0 within the shard.
 
-    A row's place on the ring is the hash of its key, or of its text where the
-    key is NULL, so rows without a key spread too. With a load factor of 1 the
+    A row's place on the ring is the hash of its key, or of its content where
+    the key is NULL, so rows without a key spread too. With a load factor of 1 the
     shards' row counts differ by one at most. An empty table gives an empty
     result. Equal rows share a place and get neighbouring slots. Columns named
     `shard` or `slot` are replaced.
     """
     spark = docs.sparkSession
-    position = F.coalesce(F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))), F.xxhash64(F.col(text)))
+    position = F.coalesce(F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key))), F.xxhash64(F.col(content)))
     rows = docs.drop("shard", "slot").withColumn("__position", position).withColumn(
         "__place", F.shiftrightunsigned("__position", 48))
     counts = {r["__place"]: r["count"] for r in rows.groupBy("__place").count().collect()}
     runs = spark.createDataFrame(
         place_runs(counts, n_shards, virtual_nodes, load_factor),
         "__at long, __first long, __rows long, shard int, __slot long")
-    within = Window.partitionBy("__place").orderBy("__position", key, F.crc32(F.coalesce(text, F.lit(""))))
+    within = Window.partitionBy("__place").orderBy("__position", key, F.xxhash64(content))
     ranked = rows.withColumn("__rank", F.row_number().over(within) - 1)
     fits = ((F.col("__place") == F.col("__at")) & (F.col("__rank") >= F.col("__first"))
             & (F.col("__rank") < F.col("__first") + F.col("__rows")))
