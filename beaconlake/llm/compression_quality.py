@@ -59,7 +59,6 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
             ratio, len(chunks), bad, not base_failed and low <= ratio <= high and bad <= MAX_BAD_CHUNKS * len(chunks))
 
 
-@F.pandas_udf(FEATURES)
 def _features(texts: pd.Series) -> pd.DataFrame:
     compressor = zstandard.ZstdCompressor(level=LEVEL)
     names = [field.split()[0] for field in FEATURES.split(", ")]
@@ -77,5 +76,5 @@ def compression_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     replaced.
     """
     names = [field.split()[0] for field in FEATURES.split(", ")]
-    judged = docs.withColumn("__quality", _features(F.col(text).cast("string")))
+    judged = docs.withColumn("__quality", F.pandas_udf(_features, FEATURES)(F.col(text).cast("string")))
     return judged.withColumns({n: F.col(f"__quality.{n}") for n in names}).drop("__quality")
