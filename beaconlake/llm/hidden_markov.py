@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beaconlake.fs import ensure_checkpoint_dir
@@ -64,6 +64,24 @@ def word_counts(training: DataFrame, text: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).withColumn("class", own.cast("int")))
 
 
+def frequent_words(counts: DataFrame) -> list[Row]:
+    """The most frequent words, AT_HAND at most, by falling count.
+
+    A histogram of the counts' sizes, some hundred rows, gives the least count
+    that leaves few enough words, so tasks send no others.
+    """
+    size = F.floor(F.log2("n") * 16)
+    least, words = None, 0
+    for r in counts.groupBy(size.alias("size")).agg(F.min("n").alias("n"), F.count("*").alias("words")).orderBy(
+            F.desc("size")).collect():
+        words += r["words"]
+        if words > AT_HAND:
+            break
+        least = r["n"]
+    chosen = counts.where(F.col("n") >= least).collect() if least else []
+    return sorted(chosen, key=lambda r: (-r["n"], bytes(r["word"])))
+
+
 @dataclass
 class Frequent:
     """The most frequent words with their classes and counts."""
@@ -203,7 +221,7 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = word_counts(training, text).checkpoint()
-    top = counts.orderBy(F.desc("n"), "word").limit(AT_HAND).collect()
+    top = frequent_words(counts)
     frequent = spark.sparkContext.broadcast(Frequent(
         [bytes(r["word"]) for r in top], np.array([i if i < OWN else r["class"] for i, r in enumerate(top)], np.int64),
         np.array([r["n"] for r in top], np.int64)))

@@ -154,14 +154,14 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     """`docs` with `score`, the calibrated probability of label 1, and `predicted`.
 
     `labelled` holds (key, label) rows to learn from; keys repeat or miss
-    freely, and rows with a NULL label are left out. The word vectors come from
+    freely, and rows with a NULL label are left out. A key that many documents share is learned once. The word vectors come from
     all texts, the network from a sample of at most about MAX_LABELLED
     documents. NULL and empty texts are scored as texts without words. Columns
     of the same names are replaced.
     """
     spark = docs.sparkSession
     vectors = spark.sparkContext.broadcast(word_vectors(docs, text))
-    known = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+    known = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label).distinct()
     share = MAX_LABELLED / max(MAX_LABELLED, known.count())
     drawn = known.where(F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1 << 20)) < share * (1 << 20)).select(
         F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
@@ -172,11 +172,12 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
             done = [pool(vectors.value, *buckets.of(group))
                     for group in groups_of(batch["text"].tolist(), CHARACTERS_AT_ONCE)]
             if done:
-                yield pd.DataFrame({"label": batch["label"], "x": list(np.concatenate(done))})
+                yield batch[["key", "label"]].assign(x=list(np.concatenate(done)))
 
     sample = (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-              .join(F.broadcast(drawn), "key").select("text", "label")
-              .mapInPandas(pooled, "label double, x array<float>").toPandas())
+              .join(F.broadcast(drawn), "key").withColumn("key", F.xxhash64("key", "label"))
+              .mapInPandas(pooled, "key long, label double, x array<float>")
+              .groupBy("key").agg(F.min("label").alias("label"), F.min("x").alias("x")).toPandas())
     x = np.array(sample["x"].tolist(), np.float64).reshape(len(sample), 2 * SIZE + 1)
     network = spark.sparkContext.broadcast(fit(x, sample["label"].to_numpy(np.float64)))
 

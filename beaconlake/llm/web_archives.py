@@ -18,7 +18,7 @@ DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"
 # A skippable frame of no bytes. It ends each record where a text file has its line ends.
 EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# The dictionary is trained on the first bytes of so many pages, the smallest by hash.
+# The dictionary is trained on the first bytes of about so many pages, drawn by hash.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4096, 65536
 LEVEL = 3
 
@@ -133,8 +133,10 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     referred = rows.withColumn("digest", F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha1("payload")))
     referred = referred.join(latest, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest")).alias("refers_to"))
-    chosen = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select(
-        F.substring("payload", 1, SAMPLE_BYTES).alias("sample")).collect()
+    share = SAMPLE_PAGES / max(SAMPLE_PAGES, rows.count())
+    drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 20)) < share * (1 << 20)
+    chosen = rows.where(drawn).select(F.substring("payload", 1, SAMPLE_BYTES).alias("sample")).limit(
+        2 * SAMPLE_PAGES).collect()
     dictionary = train_dictionary([bytes(r["sample"]) for r in chosen])
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
