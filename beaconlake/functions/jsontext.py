@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from beaconlake.functions.timecols import col_of
 
-CORRUPT = "_corrupt_record"
+READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Wall clocks inside written documents.
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -22,28 +22,21 @@ WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": WALL_CLOCK_FORMAT}
 
 
-def string_schema(fields) -> T.StructType:
-    """All-string schema plus a corrupt-record column.
-
-    Reading every field as a string keeps quoted numbers: a JSON number gives
-    its text and a JSON string its unescaped value.
-    """
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(value: Column | str, fields) -> Column:
-    """Struct of `fields` from a JSON object text.
+    """Struct of `fields`, all strings, from a JSON object text.
 
-    The struct is NULL for an empty text, and its corrupt-record field holds
-    the text when it is not one JSON object (truncated, CSV, array, scalar).
+    Reading every field as a string keeps quoted numbers: a JSON number gives
+    its text and a JSON string its unescaped value. The struct is NULL unless
+    the text is exactly one JSON object: the text is read as the only element
+    of an array, so that anything after the object is an error too.
     """
-    return F.from_json(col_of(value), string_schema(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    listed = F.from_json(F.concat(F.lit("["), col_of(value), F.lit("]")), schema, READ_OPTIONS)
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def render_object(*cols: Column) -> Column:

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconlake.schemas import MESSAGE_KEYS
 from beaconlake.sources.topics import read_landed_topic
 
 RAW_LOGS = "access_log_lines"
@@ -37,18 +38,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed topic, dealt out by the message coordinates.
 
-    Parsing is CPU-bound and per row, so a file written as one row group
-    would otherwise be parsed by one task. Large inputs scan into many
-    splits and are returned unchanged, without a shuffle.
+    Copies of a message meet in one task here, so jobs that keep each message
+    once need no later shuffle, and a file of one row group is parsed by many
+    tasks. The plan is the same for any size of input.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
-def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name]))
+    return read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name]).repartition(*MESSAGE_KEYS)

@@ -11,7 +11,7 @@ Each takes a source stream (a Kafka topic or a landed-topic folder, see
 * `parsed_logs_to_event_index`  parsed-log topic -> events in one fixed index
 
 The four stateless jobs make each output row from one message; with
-`dedupe_delay` set they first drop export copies of a message (landed
+`dedupe` set they first drop export copies of a message (landed
 topics only). Rejected messages go to the optional reject output.
 """
 
@@ -34,8 +34,8 @@ from beaconlake.streaming.page_views import stream_window_counts
 KEYS = list(MESSAGE_KEYS)
 
 
-def _source(df: DataFrame, dedupe_delay: str | None) -> DataFrame:
-    return runner.once_per_message_stream(df, dedupe_delay) if dedupe_delay else df
+def _source(df: DataFrame, dedupe: bool) -> DataFrame:
+    return runner.once_per_message_stream(df) if dedupe else df
 
 
 def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None, keys=KEYS) -> DataFrame:
@@ -45,12 +45,12 @@ def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int
 
 def logs_to_daily_log_index(lines: DataFrame, write_documents, checkpoint: str, prefix: str = LOG_INDEX_PREFIX,
                             zone: str = ZONE, fallback_ms: int | None = None, write_rejects=None,
-                            dedupe_delay: str | None = None, processing_time: str | None = None,
+                            dedupe: bool = False, processing_time: str | None = None,
                             keys=KEYS) -> StreamingQuery:
     """Raw nginx lines to log documents routed by their own day; placeholders for unmatched lines
     carry the processing time (or `fallback_ms`). `keys` are the source columns kept on every
     document (the topic coordinates; none for a folder of log files)."""
-    tagged = al.parse_access_logs(_source(lines, dedupe_delay))
+    tagged = al.parse_access_logs(_source(lines, dedupe))
     write = runner.fan_out(
         (lambda b: log_documents_of(b, prefix, zone, fallback_ms, list(keys)), write_documents),
         (lambda b: al.access_log_rejects(b, keep=list(keys)), write_rejects))
@@ -63,14 +63,14 @@ def event_messages_of(events: DataFrame) -> DataFrame:
 
 
 def logs_to_event_topic(lines: DataFrame, write_messages, checkpoint: str, fallback_ms: int | None = None,
-                        write_rejects=None, dedupe_delay: str | None = None,
+                        write_rejects=None, dedupe: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
     """Raw nginx lines to one event per line, published as keyless JSON messages.
 
     Output rows carry the source coordinates and arrival time, the six fields
     and `value`, the message text.
     """
-    events = ev.events_from_lines(_source(lines, dedupe_delay), keep=[*KEYS, "kafka_ts"], fallback_ms=fallback_ms)
+    events = ev.events_from_lines(_source(lines, dedupe), keep=[*KEYS, "kafka_ts"], fallback_ms=fallback_ms)
     write = runner.fan_out(
         (event_messages_of, write_messages),
         (lambda b: ev.line_event_rejects(b, keep=KEYS), write_rejects))
@@ -84,14 +84,14 @@ def event_documents_of(parsed: DataFrame, prefix: str, zone: str) -> DataFrame:
 
 def events_to_daily_event_index(records: DataFrame, write_documents, checkpoint: str,
                                 prefix: str = EVENT_INDEX_PREFIX, zone: str = ZONE, write_rejects=None,
-                                dedupe_delay: str | None = None,
+                                dedupe: bool = False,
                                 processing_time: str | None = None) -> StreamingQuery:
     """Event-topic messages to typed event documents routed by their client day.
 
     Untimed events (ts NULL or "") are dropped; malformed messages and a ts
     that is not an integer go to the reject output.
     """
-    parsed = ev.parse_event_records(_source(records, dedupe_delay))
+    parsed = ev.parse_event_records(_source(records, dedupe))
     write = runner.fan_out(
         (lambda b: event_documents_of(b, prefix, zone), write_documents),
         (lambda b: ev.event_record_rejects(b, keep=KEYS), write_rejects))
@@ -145,7 +145,7 @@ def record_events_of(records: DataFrame) -> DataFrame:
 
 def parsed_logs_to_event_index(records: DataFrame, write_documents, checkpoint: str,
                                index: str = PARSED_EVENT_INDEX, write_rejects=None,
-                               dedupe_delay: str | None = None,
+                               dedupe: bool = False,
                                processing_time: str | None = None) -> StreamingQuery:
     """Parsed access-log records to the event of each request, appended to one fixed index.
 
@@ -153,7 +153,7 @@ def parsed_logs_to_event_index(records: DataFrame, write_documents, checkpoint:
     rejected; ts stays a string and requests without a query give six
     empty strings.
     """
-    tagged = record_events_of(_source(records, dedupe_delay))
+    tagged = record_events_of(_source(records, dedupe))
     write = runner.fan_out(
         (lambda b: fixed_index_events_of(b, index), write_documents),
         (record_event_rejects, write_rejects))

@@ -7,7 +7,7 @@ messages that arrived strictly earlier (by `kafka_ts`), whatever their type.
 M is a running maximum in arrival order, computed without a global sort in
 one task: the rows are range-partitioned by arrival time (the sampled bounds
 keep the parts even, and equal times share a part), each part computes its
-own running maximum with pandas, and the maxima of all earlier parts — one
+own running maximum with a window, and the maxima of all earlier parts — one
 row per part — are joined back by part number.
 """
 
@@ -15,32 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from beaconlake.fs import ensure_checkpoint_dir
 from beaconlake.functions.timecols import MINUTE_MS, window_start_ms
 
 
-def _running_max_before():
-    """Per-partition running maximum of `ts` over strictly earlier arrivals.
-
-    Built as a closure so it ships to Python workers by value; it needs only
-    pandas there.
-    """
-    def run(batches):
-        import pandas as pd
-
-        # Rows arrive sorted by arrival time within their part.
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(local_before=pd.Series(dtype="Int64"))
-                continue
-            per_time = pdf.groupby("arrival", sort=True)["ts"].max()
-            before = per_time.cummax().shift(1)
-            yield pdf.assign(local_before=pdf["arrival"].map(before).astype("Int64"))
-    return run
-
-
 def late_rows(events: DataFrame, evt: str = "pv", delay_ms: int = 5000, size_ms: int = MINUTE_MS,
               parts: int | None = None) -> DataFrame:
     """Messages of type `evt` whose window had closed when they arrived.
@@ -57,8 +36,8 @@ def late_rows(events: DataFrame, evt: str = "pv", delay_ms: int = 5000, size_ms:
     part_max = with_part.groupBy("part").agg(F.max("ts").alias("part_max"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before_part = part_max.select("part", F.max("part_max").over(earlier).alias("parts_before"))
-    schema = T.StructType(with_part.schema.fields + [T.StructField("local_before", T.LongType())])
-    local = with_part.mapInPandas(_running_max_before(), schema)
+    arrived = Window.partitionBy("part").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    local = with_part.withColumn("local_before", F.max("ts").over(arrived))
     joined = local.join(F.broadcast(before_part), "part")
     m = F.greatest(F.col("parts_before"), F.col("local_before"))
     window_end = window_start_ms("ts", size_ms) + F.lit(size_ms)

@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconlake.schemas import ARRIVAL_TIME, MESSAGE_KEYS
+from beaconlake.schemas import MESSAGE_KEYS
 
 
-def once_per_message_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop copies of a message on a landed-topic stream.
+def once_per_message_stream(df: DataFrame) -> DataFrame:
+    """Drop copies of a message on a landed-topic stream, however far apart they arrive.
 
-    Copies of an export share their arrival time, so state for a message is
-    kept only until the arrival-time watermark passes it by `delay`. A live
-    Kafka source yields each offset once and needs no such step.
+    The state holds the coordinates of every message, since a horizon in time
+    would also drop first copies that arrive behind it. It suits the replay of
+    a bounded export; a live Kafka source yields each offset once and needs no
+    such step.
     """
-    return df.withWatermark(ARRIVAL_TIME, delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEYS))
+    return df.dropDuplicates(list(MESSAGE_KEYS))
 
 
 def start(df: DataFrame, write_batch, checkpoint: str, output_mode: str = "append",

@@ -39,5 +39,5 @@ def test_late_rows_match_brute_force(spark):
                                "kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz, evt string, "
                                "app string, url string, ts bigint")
     df = df.withColumn("kafka_ts", df.kafka_ts.cast("timestamp"))
-    got = {r.kafka_offset for r in late_rows(df, parts=7).collect()}
+    got = {r.kafka_offset for r in late_rows(df, parts=2).collect()}
     assert got == brute(rows) and got
