@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.schemas import MESSAGE_KEYS
-from beaconlake.sources.topics import read_landed_topic
+from beaconlake.sources.topics import read_landed_topic, read_landed_topic_stream
 
 RAW_LOGS = "access_log_lines"
 EVENT_RECORDS = "beacon_records"
@@ -38,11 +38,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def landed(spark: SparkSession, data_dir: str, name: str, by_message: bool = True) -> DataFrame:
     """A landed topic, dealt out by the message coordinates.
 
     Copies of a message meet in one task here, so jobs that keep each message
     once need no later shuffle, and a file of one row group is parsed by many
-    tasks. The plan is the same for any size of input.
+    tasks. The plan is the same for any size of input. Jobs whose result
+    copies cannot change read the files as they lie, without `by_message`.
     """
-    return read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name]).repartition(*MESSAGE_KEYS)
+    topic = read_landed_topic(spark, table_path(data_dir, name), TEXT_COLUMN[name])
+    return topic.repartition(*MESSAGE_KEYS) if by_message else topic
+
+
+def landed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The export files of a landed topic as a stream, from the earliest message on."""
+    return read_landed_topic_stream(spark, os.path.join(data_dir, f"{name}*.parquet"), TEXT_COLUMN[name])
