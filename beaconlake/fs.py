@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below `path`."""
+    fs, p = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file: write a sibling, then rename it over the target in one step."""
     fs, p = _fs_and_path(spark, path)

@@ -24,12 +24,6 @@ def parsed_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.parse_access_logs(landed(spark, data_dir, RAW_LOGS))
 
 
-def raw_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw log message once: coordinates, arrival time and the line verbatim."""
-    raw = landed(spark, data_dir, RAW_LOGS).select(*KEYS, "kafka_ts", "log")
-    return once_per_message(raw)
-
-
 def structured_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine access-log columns per message; unmatched lines become placeholders."""
     rows = al.structure_access_logs(parsed_raw_logs(spark, data_dir), keep=KEYS,
@@ -59,4 +53,3 @@ def log_documents(spark: SparkSession, data_dir: str, prefix: str = LOG_INDEX_PR
     rows = al.structure_access_logs(parsed_raw_logs(spark, data_dir), keep=KEYS, fallback_ms=fallback_ms)
     docs = al.with_daily_index(al.access_log_documents(rows, zone, keep=KEYS), prefix, "time_local")
     return once_per_message(docs)
-

@@ -29,12 +29,6 @@ def parsed_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.parse_event_records(landed(spark, data_dir, EVENT_RECORDS))
 
 
-def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-topic messages as six string fields; non-objects are rejected, NULLs skipped."""
-    rows = ev.accepted(parsed_event_records(spark, data_dir), keep=KEYS).select(*KEYS, *EVENT_FIELDS)
-    return once_per_message(rows)
-
-
 def tolerant_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-topic messages with ts as BIGINT (NULL when it does not convert); non-objects skipped."""
     rows = ev.typed_client_time(ev.accepted(parsed_event_records(spark, data_dir), keep=KEYS))
@@ -61,12 +55,6 @@ def event_index_documents(spark: SparkSession, data_dir: str, prefix: str = EVEN
     return once_per_message(docs)
 
 
-def daily_index_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index name and wall clock of each event document."""
-    docs = event_index_documents(spark, data_dir)
-    return docs.select("index_name", *KEYS, "log_ts")
-
-
 def event_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-topic messages that are not JSON objects, or whose present ts is not an integer."""
     return once_per_message(ev.event_record_rejects(parsed_event_records(spark, data_dir), keep=KEYS))
@@ -135,11 +123,6 @@ def parsed_access_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.parse_access_records(landed(spark, data_dir, ACCESS_RECORDS))
 
 
-def access_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed-log messages as the nine access-log columns; invalid records rejected."""
-    return once_per_message(rec.strict_records(parsed_access_records(spark, data_dir), keep=KEYS))
-
-
 def tolerant_access_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed-log messages; a time_local that does not convert becomes NULL."""
     return once_per_message(rec.tolerant_records(parsed_access_records(spark, data_dir), keep=KEYS))
@@ -172,9 +155,3 @@ def fixed_index_events(spark: SparkSession, data_dir: str, index: str = PARSED_E
     """Events of parsed records as rows of one fixed index."""
     rows = record_events(spark, data_dir).where(F.col("event_outcome") == ev.OK)
     return once_per_message(rows.select(F.lit(index).alias("index_name"), *KEYS, *EVENT_FIELDS))
-
-
-def fixed_index_documents(spark: SparkSession, data_dir: str, index: str = PARSED_EVENT_INDEX) -> DataFrame:
-    """Events of parsed records as JSON documents of one fixed index."""
-    rows = fixed_index_events(spark, data_dir, index)
-    return ev.event_message(rows, "doc").select("index_name", *KEYS, "doc")

@@ -1,4 +1,4 @@
-"""The five streaming jobs of the beacon service.
+"""The streaming jobs of the beacon service.
 
 Each takes a source stream (a Kafka topic or a landed-topic folder, see
 `beaconlake.sources.topics`), batch functions for its outputs (see
@@ -9,8 +9,10 @@ Each takes a source stream (a Kafka topic or a landed-topic folder, see
 * `events_to_daily_event_index` event topic -> event documents in daily indices
 * `events_to_minute_page_views` event topic -> minute page views in daily indices
 * `parsed_logs_to_event_index`  parsed-log topic -> events in one fixed index
+* `messages_to_table`, `event_messages_to_table`, `access_messages_to_table`
+  keep the topics as tables, raw or read into their fields
 
-The four stateless jobs make each output row from one message; with
+The stateless jobs make each output row from one message; with
 `dedupe` set they first drop export copies of a message (landed
 topics only). Rejected messages go to the optional reject output.
 """
@@ -38,6 +40,29 @@ def _source(df: DataFrame, dedupe: bool) -> DataFrame:
     return runner.once_per_message_stream(df) if dedupe else df
 
 
+def messages_to_table(messages: DataFrame, write_messages, checkpoint: str, dedupe: bool = False) -> StreamingQuery:
+    """Keep a topic as it is: every message with its coordinates, arrival time and text."""
+    return runner.start(_source(messages, dedupe), write_messages, checkpoint)
+
+
+def event_messages_to_table(records: DataFrame, write_events, checkpoint: str, write_rejects=None,
+                            dedupe: bool = False) -> StreamingQuery:
+    """Event-topic messages as six string fields; those that are not one JSON object are rejected."""
+    write = runner.fan_out(
+        (lambda b: ev.accepted(b, keep=KEYS).select(*KEYS, *EVENT_FIELDS), write_events),
+        (lambda b: ev.event_record_rejects(b, keep=KEYS).where(F.col("reason") == ev.MALFORMED), write_rejects))
+    return runner.start(ev.parse_event_records(_source(records, dedupe)), write, checkpoint)
+
+
+def access_messages_to_table(records: DataFrame, write_records, checkpoint: str, write_rejects=None,
+                             dedupe: bool = False) -> StreamingQuery:
+    """Parsed-log messages as the nine access-log columns; unusable records are rejected with a reason."""
+    write = runner.fan_out(
+        (lambda b: rec.strict_records(b, keep=KEYS), write_records),
+        (lambda b: rec.record_rejects(b, keep=KEYS), write_rejects))
+    return runner.start(rec.parse_access_records(_source(records, dedupe)), write, checkpoint)
+
+
 def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None, keys=KEYS) -> DataFrame:
     rows = al.structure_access_logs(tagged, keep=keys, fallback_ms=fallback_ms)
     return al.with_daily_index(al.access_log_documents(rows, zone, keep=keys), prefix, "time_local")

@@ -45,4 +45,22 @@ EVENT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIE
 TIMED_EVENT_SCHEMA = T.StructType(
     [T.StructField(f, T.LongType() if f == "ts" else T.StringType()) for f in EVENT_FIELDS])
 
+# Documents as the folder indices hold them.
+_ROUTE = [T.StructField("index_name", T.StringType()), *LANDED_TOPIC_SCHEMA.fields[:2]]
+LOG_DOC_SCHEMA = T.StructType([
+    *_ROUTE,
+    *[T.StructField(f, T.TimestampNTZType() if f == "time_local" else T.StringType()) for f in ACCESS_LOG_FIELDS],
+    T.StructField("ts", T.LongType()),
+])
+EVENT_DOC_SCHEMA = T.StructType([*_ROUTE, *TIMED_EVENT_SCHEMA.fields, T.StructField("log_ts", T.TimestampNTZType())])
+FIXED_DOC_SCHEMA = T.StructType([*_ROUTE, *EVENT_SCHEMA.fields])
+PAGE_VIEW_DOC_SCHEMA = T.StructType([
+    T.StructField("index_name", T.StringType()),
+    T.StructField("wStart", T.TimestampNTZType()),
+    T.StructField("app", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("ts", T.LongType()),
+])
+
 REJECT_COLUMNS = ("raw", "reason")

@@ -1,8 +1,8 @@
-"""JSON-lines file sink: null fields kept, wall clocks as yyyy-MM-dd HH:mm:ss."""
+"""File sinks: JSON lines (null fields kept, wall clocks as yyyy-MM-dd HH:mm:ss) and Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.functions.jsontext import WRITE_OPTIONS
 
@@ -24,3 +24,15 @@ def json_folder_writer(root: str, partition_by: str | None = None):
             w = w.partitionBy(partition_by)
         w.json(f"{root.rstrip('/')}/batch_id={batch_id}")
     return write
+
+
+def table_folder_writer(root: str):
+    """foreachBatch function writing each micro-batch as Parquet into `<root>/batch_id=<id>`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    return write
+
+
+def read_table_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every micro-batch that `table_folder_writer` wrote under `root`."""
+    return spark.read.parquet(root).drop("batch_id")

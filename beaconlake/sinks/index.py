@@ -8,7 +8,7 @@ a bounded DataFrame) and its batch id:
   overwrites its own folder, so delivery is idempotent.
 * `elasticsearch_writer` sends the rows to Elasticsearch through the
   elasticsearch-hadoop connector, which must be on the classpath; the index
-  comes from each row's `index_name` and an optional id column makes
+  comes from each row's `index_name`, and ids made from key columns let
   replays overwrite instead of append.
 
 `upsert_index_folder` merges a delivery into a keyed index folder, so a
@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,30 +38,36 @@ def index_folder_writer(root: str):
     return write
 
 
-def read_index_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every document written under `root`, with its `index_name`, in the column order of `schema`."""
+def _documents(reader: DataFrameReader, paths, schema: T.StructType) -> DataFrame:
     doc_schema = T.StructType([f for f in schema.fields if f.name != "index_name"])
-    df = (spark.read.schema(doc_schema).option("timestampNTZFormat", WALL_CLOCK_FORMAT)
-          .option("recursiveFileLookup", "false").json(root))
+    df = reader.schema(doc_schema).option("timestampNTZFormat", WALL_CLOCK_FORMAT).json(paths)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_index_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every document written under `root`, with its `index_name`, in the column order of `schema`."""
+    return _documents(spark.read, root, schema)
+
+
 def elasticsearch_writer(hosts: str, username: str | None = None, password: str | None = None,
-                         id_col: str | None = None, options: dict | None = None):
-    """foreachBatch function bulk-writing rows to the Elasticsearch index named by `index_name`."""
+                         id_cols=(), options: dict | None = None):
+    """foreachBatch function bulk-writing rows to the Elasticsearch index named by `index_name`.
+
+    With `id_cols` a document's id follows from those columns, so a replayed
+    batch overwrites its documents; without them it appends them again. Page
+    views are named by ts, app and url, other documents by their message.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = (batch.write.format(ES_FORMAT).mode("append")
-             .option("es.nodes", hosts)
-             .option("es.resource", "{index_name}")
-             .option("es.mapping.exclude", "index_name")
-             .option("es.mapping.date.rich", "false"))
-        if username:
-            w = w.option("es.net.http.auth.user", username).option("es.net.http.auth.pass", password or "")
-        if id_col:
-            w = w.option("es.mapping.id", id_col).option("es.mapping.exclude", f"index_name,{id_col}")
-        for k, v in (options or {}).items():
-            w = w.option(k, v)
-        w.save()
+        hidden = "index_name"
+        named = {}
+        if id_cols:
+            batch = batch.withColumn("document_id", document_id(*id_cols))
+            hidden, named = "index_name,document_id", {"es.mapping.id": "document_id"}
+        login = {"es.net.http.auth.user": username, "es.net.http.auth.pass": password or ""} if username else {}
+        (batch.write.format(ES_FORMAT).mode("append")
+         .options(**{"es.nodes": hosts, "es.resource": "{index_name}", "es.mapping.exclude": hidden,
+                     "es.mapping.date.rich": "false"} | named | login | (options or {}))
+         .save())
     return write
 
 
@@ -70,27 +76,46 @@ def document_id(*cols: str):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def upsert_index_folder(spark: SparkSession, root: str, delivery: DataFrame, keys, schema: T.StructType) -> str:
-    """Merge `delivery` into the keyed index under `root`; return the folder of the new version.
+def _current(spark: SparkSession, root: str) -> dict[str, str]:
+    """The version that holds each index folder of a keyed index."""
+    text = fs.read_text(spark, f"{root}/CURRENT")
+    return dict(line.split("\t") for line in text.splitlines()) if text else {}
+
+
+def _held(spark: SparkSession, root: str, current: dict[str, str], schema: T.StructType) -> DataFrame:
+    if not current:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/{version}/{name}" for name, version in current.items()]
+    return _documents(spark.read.option("basePath", root), paths, schema)
+
+
+def read_keyed_index(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The documents of a keyed index as of its last complete upsert."""
+    root = root.rstrip("/")
+    return _held(spark, root, _current(spark, root), schema)
+
+
+def upsert_index_folder(spark: SparkSession, root: str, delivery: DataFrame, keys, schema: T.StructType) -> None:
+    """Merge `delivery` into the keyed index under `root`.
 
     A later document replaces an earlier one with the same key (NULL equals
-    NULL in keys). Versions are written side by side and the newest is named
-    in `root/CURRENT`, so readers never see a half-written index. The merge
-    is an anti-join on the keys: both sides shuffle on the key once.
+    NULL); `keys` include `index_name`. The delivery is written once, as a new
+    version of the indices it touches; their other documents are added to it,
+    and no other index is read or written. `root`/CURRENT names the version of
+    every index and is replaced last, in one step: until then readers see the
+    index as it was, and a run that breaks off changes nothing.
     """
-    current = current_index_version(spark, root)
-    new_version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    merged = delivery.select(*schema.fieldNames())
-    if current is not None:
-        old = read_index_folder(spark, current, schema)
-        cond = [old[k].eqNullSafe(merged[k]) for k in keys]
-        merged = old.join(merged, cond, "left_anti").unionByName(merged)
-    (merged.write.mode("overwrite").partitionBy("index_name").options(**WRITE_OPTIONS).json(new_version))
-    fs.write_text(spark, f"{root.rstrip('/')}/CURRENT", new_version)
-    return new_version
-
-
-def current_index_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version of a keyed index, or None before the first merge."""
-    text = fs.read_text(spark, f"{root.rstrip('/')}/CURRENT")
-    return text.strip() if text else None
+    root = root.rstrip("/")
+    name = f"version=v{uuid.uuid4().hex}"
+    version = f"{root}/{name}"
+    (delivery.select(*schema.fieldNames()).write.partitionBy("index_name").options(**WRITE_OPTIONS).json(version))
+    current = _current(spark, root)
+    touched = [folder for folder in fs.folder_names(spark, version) if folder.startswith("index_name=")]
+    before = {folder: current[folder] for folder in touched if folder in current}
+    if before:
+        new = read_index_folder(spark, version, schema).select(*[F.col(k).alias(f"new_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+        (_held(spark, root, before, schema).join(new, same, "left_anti")
+         .write.mode("append").partitionBy("index_name").options(**WRITE_OPTIONS).json(version))
+    held = current | dict.fromkeys(touched, name)
+    fs.write_text(spark, f"{root}/CURRENT", "\n".join(f"{folder}\t{where}" for folder, where in held.items()))

@@ -25,7 +25,7 @@ def test_minute_page_views_shuffles_twice_and_reads_three_columns(spark, sf001):
 
 
 def test_per_message_jobs_shuffle_once(spark, sf001):
-    for df in (access_log_jobs.structured_access_logs(spark, sf001), event_jobs.event_records(spark, sf001)):
+    for df in (access_log_jobs.structured_access_logs(spark, sf001), event_jobs.tolerant_event_records(spark, sf001)):
         assert plan(df).count("Exchange hashpartitioning") == 1
 
 

@@ -4,11 +4,16 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from beaconlake.functions.jsontext import WALL_CLOCK_FORMAT
 from beaconlake.sinks.files import write_json_lines
-from beaconlake.sinks.index import index_folder_writer, read_index_folder, upsert_index_folder
+from beaconlake.sinks import index
+from beaconlake.sinks.index import (
+    elasticsearch_writer, index_folder_writer, read_index_folder, read_keyed_index, upsert_index_folder,
+)
+from beaconlake.sinks.topic import kafka_writer
 
 SCHEMA = T.StructType([T.StructField("index_name", T.StringType()), T.StructField("ts", T.LongType()),
                        T.StructField("app", T.StringType()), T.StructField("count", T.LongType())])
@@ -35,11 +40,94 @@ def test_replayed_batch_overwrites(spark):
     assert got == [("i-1", 1, "a", 1), ("i-2", 2, None, 3)]
 
 
+KEYS = ["index_name", "ts", "app"]
+
+
+def held(spark, root):
+    return sorted((tuple(r) for r in read_keyed_index(spark, root, SCHEMA).collect()), key=repr)
+
+
 def test_upsert_replaces_by_key_with_null_keys(spark):
     root = tempfile.mkdtemp()
-    first = spark.createDataFrame([("i", 1, "a", 1), ("i", 1, None, 1), ("i", 2, "a", 5)], SCHEMA)
-    second = spark.createDataFrame([("i", 1, "a", 2), ("i", 1, None, 7)], SCHEMA)
-    upsert_index_folder(spark, root, first, ["index_name", "ts", "app"], SCHEMA)
-    version = upsert_index_folder(spark, root, second, ["index_name", "ts", "app"], SCHEMA)
-    got = sorted((tuple(r) for r in read_index_folder(spark, version, SCHEMA).collect()), key=repr)
-    assert got == sorted([("i", 1, "a", 2), ("i", 1, None, 7), ("i", 2, "a", 5)], key=repr)
+    first = spark.createDataFrame([("i", 1, "a", 1), ("i", 1, None, 1), ("i", 2, "a", 5), ("j", 1, "a", 4)], SCHEMA)
+    second = spark.createDataFrame([("i", 1, "a", 2), ("i", 1, None, 7), ("k", 1, "a", 9)], SCHEMA)
+    upsert_index_folder(spark, root, first, KEYS, SCHEMA)
+    upsert_index_folder(spark, root, second, KEYS, SCHEMA)
+    assert held(spark, root) == sorted([("i", 1, "a", 2), ("i", 1, None, 7), ("i", 2, "a", 5), ("j", 1, "a", 4),
+                                        ("k", 1, "a", 9)], key=repr)
+    newest = [line.split("\t") for line in open(os.path.join(root, "CURRENT"))]
+    versions = {folder: version.strip() for folder, version in newest}
+    assert versions["index_name=i"] == versions["index_name=k"] != versions["index_name=j"]
+
+
+def test_broken_upsert_changes_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp()
+    upsert_index_folder(spark, root, spark.createDataFrame([("i", 1, "a", 1)], SCHEMA), KEYS, SCHEMA)
+
+    def crash(*_):
+        raise OSError("lost before the new version was named")
+    with monkeypatch.context() as broken:
+        broken.setattr(index.fs, "write_text", crash)
+        with pytest.raises(OSError):
+            upsert_index_folder(spark, root, spark.createDataFrame([("i", 1, "a", 2)], SCHEMA), KEYS, SCHEMA)
+    assert held(spark, root) == [("i", 1, "a", 1)]
+    upsert_index_folder(spark, root, spark.createDataFrame([("i", 2, "a", 3)], SCHEMA), KEYS, SCHEMA)
+    assert held(spark, root) == [("i", 1, "a", 1), ("i", 2, "a", 3)]
+
+
+def test_empty_index_reads_as_no_rows(spark):
+    assert held(spark, tempfile.mkdtemp()) == []
+
+
+class Recorder:
+    """Stands in for a batch: keeps what a connector would be told, since none is installed."""
+
+    def __init__(self, df):
+        self.df, self.told = df, {}
+
+    def select(self, *cols):
+        self.df = self.df.select(*cols)
+        return self
+
+    def withColumn(self, name, col):
+        self.df = self.df.withColumn(name, col)
+        return self
+
+    @property
+    def write(self):
+        return self
+
+    def format(self, name):
+        self.told["format"] = name
+        return self
+
+    def mode(self, name):
+        return self
+
+    def options(self, **options):
+        self.told |= options
+        return self
+
+    def save(self):
+        self.told["saved"] = True
+
+
+def test_kafka_writer_publishes_values_without_keys(spark):
+    batch = Recorder(spark.sql("SELECT 1 AS kafka_offset, '{}' AS value"))
+    kafka_writer("broker:9092", "events", {"kafka.acks": "all"})(batch, 0)
+    assert batch.df.columns == ["value"]
+    assert batch.told == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "events",
+                          "kafka.acks": "all", "saved": True}
+
+
+def test_elasticsearch_ids_follow_from_their_columns(spark):
+    rows = spark.createDataFrame([("i", 1, "a", 1), ("i", 1, "a", 2), ("i", 1, None, 2)], SCHEMA)
+    batch = Recorder(rows)
+    elasticsearch_writer("es:9200", id_cols=("ts", "app"))(batch, 0)
+    ids = [r.document_id for r in batch.df.collect()]
+    assert ids[0] == ids[1] != ids[2]
+    assert batch.told["es.mapping.id"] == "document_id"
+    assert batch.told["es.mapping.exclude"] == "index_name,document_id"
+    plain = Recorder(rows)
+    elasticsearch_writer("es:9200")(plain, 0)
+    assert "es.mapping.id" not in plain.told and "document_id" not in plain.df.columns
