@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import jsontext, querystring
 from beaconlake.functions.timecols import (
-    col_of, day_text, instant, strict_bigint, wall_clock_seconds,
+    col_of, day_text, in_instant_range, instant, strict_bigint, wall_clock_seconds,
 )
 from beaconlake.operators import access_logs as al
 from beaconlake.operators.messages import fenced
@@ -25,6 +25,7 @@ BAD_ESCAPE = "bad_escape"
 NULL_VALUE = "null_value"
 MALFORMED = "malformed"
 BAD_TS = "bad_ts"
+NO_DAY = "no_day"
 
 
 def extract_events(df: DataFrame, request_col: str = "request", outcome_col: str = "event_outcome") -> DataFrame:
@@ -100,11 +101,13 @@ def event_documents(timed: DataFrame, zone: str, keep=()) -> DataFrame:
 
 def event_record_rejects(parsed: DataFrame, keep=(), value_col: str = "value") -> DataFrame:
     """Messages an index job cannot use: not a JSON object (``malformed``), or a
-    present client time that is not an integer (``bad_ts``)."""
+    present client time that is not an integer (``bad_ts``) or lies outside the
+    years 0001-9999, for which there is no daily index (``no_day``)."""
     ts = F.col("ts")
     timed = ts.isNotNull() & (ts != F.lit(""))
     reason = (F.when(F.col("outcome") == MALFORMED, F.lit(MALFORMED))
-              .when((F.col("outcome") == OK) & timed & F.col("ts_ms").isNull(), F.lit(BAD_TS)))
+              .when((F.col("outcome") == OK) & timed & F.col("ts_ms").isNull(), F.lit(BAD_TS))
+              .when((F.col("outcome") == OK) & timed & ~in_instant_range("ts_ms"), F.lit(NO_DAY)))
     return (parsed.select(*keep, F.col(value_col).alias("raw"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -129,6 +132,8 @@ def event_message(df: DataFrame, out_col: str = "value") -> DataFrame:
 
 
 def with_daily_index(df: DataFrame, prefix: str, wall_col: str) -> DataFrame:
+    """Add `index_name`, the index of the row's day; rows without a wall clock belong to none and are left out."""
+    df = df.where(F.col(wall_col).isNotNull())
     name = F.concat(F.lit(prefix + "-"), day_text(wall_col)).alias("index_name")
     return df.select(name, *df.columns)
 

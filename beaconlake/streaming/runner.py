@@ -53,15 +53,18 @@ def fan_out(*outputs):
     """One batch function writing several outputs of the same micro-batch.
 
     Each output is `(select, write)`: `select(batch)` makes the rows and
-    `write(rows, batch_id)` stores them. The batch is cached once so the
-    input is read and parsed once per micro-batch.
+    `write(rows, batch_id)` stores them; outputs whose `write` is None are
+    left out. A batch with several outputs is cached, so its input is read and
+    parsed once.
     """
+    wanted = [(select, sink) for select, sink in outputs if sink is not None]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(wanted) > 1:
+            batch.persist()
         try:
-            for select, sink in outputs:
-                if sink is not None:
-                    sink(select(batch), batch_id)
+            for select, sink in wanted:
+                sink(select(batch), batch_id)
         finally:
             batch.unpersist()
     return write

@@ -65,6 +65,7 @@ RECORDS = [
     ('{"evt":"pv","ts":"1.7726e12"}', "ok", "1.7726e12", None),
     ('{"evt":"pv","ts":"99999999999999999999"}', "ok", "99999999999999999999", None),
     ('{"evt":"pv","ts":"-1"}', "ok", "-1", -1),
+    ('{"evt":"pv","ts":"999999999999999"}', "ok", "999999999999999", 999999999999999),
     ('{oops', "malformed", None, None),
     ('[]', "malformed", None, None),
     ('"pv"', "malformed", None, None),
@@ -81,12 +82,13 @@ def test_event_records(spark):
         assert (got[i].outcome, got[i].ts, got[i].ts_ms) == (outcome, ts, ts_ms), value
     rejects = {r.kafka_offset: r.reason
                for r in ev.event_record_rejects(ev.parse_event_records(df), keep=["kafka_offset"]).collect()}
-    assert rejects == {4: "bad_ts", 5: "bad_ts", 6: "bad_ts", 7: "bad_ts", 9: "malformed", 10: "malformed",
-                       11: "malformed", 12: "malformed"}
+    assert rejects == {4: "bad_ts", 5: "bad_ts", 6: "bad_ts", 7: "bad_ts", 9: "no_day",
+                       10: "malformed", 11: "malformed", 12: "malformed", 13: "malformed"}
 
 
 def test_event_documents_day_and_seconds(spark):
-    df = spark.createDataFrame([("pv", "1704153605999"), ("pv", "1704124799999"), ("pv", ""), ("pv", "12x")],
+    df = spark.createDataFrame([("pv", "1704153605999"), ("pv", "1704124799999"), ("pv", ""), ("pv", "12x"),
+                                ("pv", "999999999999999")],
                                "evt string, ts string")
     for f in ("app", "uid", "url", "action"):
         df = df.withColumn(f, df.evt)
