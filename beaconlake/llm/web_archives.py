@@ -21,6 +21,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The dictionary is trained on the first bytes of about so many pages, drawn by hash.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4096, 65536
 LEVEL = 3
+# Pages in one archive at most, so that a large partition gives several files of a size that tasks can read.
+RECORDS_PER_FILE = 10_000
+# Equal payloads are dealt out over so many join keys.
+SALTS = 64
 
 RECORD = ("page_id long, target_uri string, record_type string, refers_to long, payload_bytes long, "
           "payload_digest string, payload binary, archive string, offset long, problem string")
@@ -118,8 +122,9 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", payload: str = "html",
-                   date: str = "2026-01-01T00:00:00Z", min_revisit_bytes: int = 1000) -> None:
-    """Write one archive per partition of `pages` to a new folder.
+                   date: str = "2026-01-01T00:00:00Z", min_revisit_bytes: int = 1000,
+                   records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write `pages` as archives of fewer than `records_per_file` records each to a new folder.
 
     Of equal payloads of at least `min_revisit_bytes` the page with the largest
     key is stored as a response; the others only refer to it. NULL payloads are
@@ -129,9 +134,13 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     rows = pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"), body.alias("payload"))
     digests = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", F.sha1("payload").alias("digest"))
     latest = (digests.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "latest"))
-    referred = rows.withColumn("digest", F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha1("payload")))
-    referred = referred.join(latest, "digest", "left").select(
+              .where("n > 1").select("digest", "latest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    # A payload that many pages share, and the pages too small to refer to another, spread over many tasks.
+    place = F.xxhash64("page_id", "url")
+    large = F.octet_length("payload") >= min_revisit_bytes
+    referred = rows.withColumn("digest", F.when(large, F.sha1("payload"))).withColumn(
+        "salt", F.when(large, F.pmod(place, F.lit(SALTS))).otherwise(place))
+    referred = referred.join(latest, ["digest", "salt"], "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest")).alias("refers_to"))
     share = SAMPLE_PAGES / max(SAMPLE_PAGES, rows.count())
     drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 20)) < share * (1 << 20)
@@ -143,14 +152,21 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
         writer = zstandard.ZstdCompressor(
             level=LEVEL, write_checksum=True, dict_data=zstandard.ZstdCompressionDict(dictionary))
         lead = DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary
-        yield pa.RecordBatch.from_pydict({"frame": pa.array([lead], pa.binary())})
+        written = 0
         for batch in batches:
-            done = [writer.compress(record(r["page_id"], r["url"], r["payload"], r["refers_to"], date))
-                    for r in batch.to_pylist()]
+            done = []
+            for r in batch.to_pylist():
+                # Spark starts a new file after every so many lines; each file begins with the dictionary.
+                if written % records_per_file == 0:
+                    done.append(lead)
+                    written += 1
+                done.append(writer.compress(record(r["page_id"], r["url"], r["payload"], r["refers_to"], date)))
+                written += 1
             yield pa.RecordBatch.from_pydict({"frame": pa.array(done, pa.binary())})
 
     (referred.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 0).text(folder))
+     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", records_per_file)
+     .text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

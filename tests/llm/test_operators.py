@@ -186,6 +186,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert whole[:4] == DICTIONARY_FRAME
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "cut.warc.zst").write_bytes(whole[:-40])
+    write_archives(df.coalesce(1), f"file://{tmp_path}/c", records_per_file=3)
+    files = [p.read_bytes() for p in (tmp_path / "c").glob("part-*")]
+    assert max(len(list(read_frames(f))) for f in files) == 2 and all(f[:4] == DICTIONARY_FRAME for f in files)
+    again = read_archives(spark, f"file://{tmp_path}/c").drop("archive", "offset").collect()
+    assert sorted(map(str, again)) == sorted(str(r) for r in read_archives(spark, f"file://{tmp_path}/a").drop(
+        "archive", "offset").collect())
     cut = read_archives(spark, f"file://{tmp_path}/b").collect()
     assert len(cut) == len(list(read_frames(whole))) and cut[-1].problem.startswith("unreadable")
 
