@@ -192,6 +192,8 @@ def test_archives_round_trip(spark, tmp_path):
     again = read_archives(spark, f"file://{tmp_path}/c").drop("archive", "offset").collect()
     assert sorted(map(str, again)) == sorted(str(r) for r in read_archives(spark, f"file://{tmp_path}/a").drop(
         "archive", "offset").collect())
+    write_archives(df.limit(0), f"file://{tmp_path}/none")
+    assert read_archives(spark, f"file://{tmp_path}/none").count() == 0
     cut = read_archives(spark, f"file://{tmp_path}/b").collect()
     assert len(cut) == len(list(read_frames(whole))) and cut[-1].problem.startswith("unreadable")
 
