@@ -28,12 +28,13 @@ STATES = 8
 # Words with a class of their own, classes of word endings, and words whose counts each task keeps at hand.
 OWN, ENDINGS, AT_HAND = 4096, 2048, 100_000
 CLASSES = OWN + ENDINGS
-# The share of the training texts each Baum-Welch step reads; the last one reads all.
-STEPS = (1 / 32, 1 / 32, 1 / 16, 1 / 16, 1 / 8, 1.0)
+# Baum-Welch steps; each reads all training texts.
+STEPS = 6
 # In training, texts are cut into sequences of so many tokens. Scores run over whole texts.
 SEQUENCE = 256
 END = b""
 CHARACTERS_AT_ONCE = 2_000_000
+SEQUENCES_AT_ONCE = 2048
 COUNTED_AT_ONCE = 400_000
 COLUMNS = [f"s{i}" for i in range(STATES)]
 
@@ -159,49 +160,67 @@ def log_likelihoods(model: Model, classes: np.ndarray, lengths: np.ndarray) -> n
 
 def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Baum-Welch counts: a row for each class, then one for each state moved from, then one for starts."""
-    order, starts, active = _by_length(lengths)
-    forward, scales = np.empty((len(classes), STATES)), np.empty(len(classes))
-    before = np.tile(model.start, (len(lengths), 1))
-    for step, n in enumerate(active):
-        at = starts[:n] + step
-        now = (before[:n] if step == 0 else before[:n] @ model.moves) * model.emits[classes[at]]
-        scales[at] = now.sum(1)
-        before[:n] = forward[at] = now / scales[at][:, None]
-    moves, after = np.zeros((STATES, STATES)), np.ones((len(lengths), STATES))
-    share = forward.copy()
+    _, starts, active = _by_length(lengths)
+    # Tokens of the same step lie side by side, a row for each state, so that every operation runs over long rows.
+    ends = np.cumsum(active)
+    spans = [slice(end - n, end) for end, n in zip(ends, active)]
+    classes = classes[np.concatenate([starts[:n] + step for step, n in enumerate(active)])]
+    emits = np.take(np.ascontiguousarray(model.emits.T), classes, axis=1)
+    forward, back = np.empty_like(emits), np.ascontiguousarray(model.moves.T)
+    before = np.tile(model.start[:, None], len(lengths))
+    for step, (n, at) in enumerate(zip(active, spans)):
+        now = (before[:, :n] if step == 0 else back @ before[:, :n]) * emits[:, at]
+        scale = now.sum(0)
+        before = forward[:, at] = now / scale
+        emits[:, at] /= scale
+    moves, after = np.zeros((STATES, STATES)), np.ones((STATES, len(lengths)))
     for step in reversed(range(len(active))):
-        n = active[step]
-        at = starts[:n] + step
-        share[at] *= after[:n]
+        n, at = active[step], spans[step]
+        later = after[:, :n] * emits[:, at]
+        # From here on `emits` holds the share of each state in each token.
+        emits[:, at] = forward[:, at] * after[:, :n]
         if step:
-            later = after[:n] * model.emits[classes[at]] / scales[at][:, None]
-            moves += forward[at - 1].T @ later
-            after[:n] = later @ model.moves.T
-    found = [np.bincount(classes, share[:, s], CLASSES) for s in range(STATES)]
-    return np.concatenate([np.stack(found, 1), moves * model.moves, share[starts].sum(0)[None]])
+            earlier = forward[:, spans[step - 1]][:, :n]
+            moves += earlier @ later.T
+            after[:, :n] = model.moves @ later
+    found = [np.bincount(classes, share, CLASSES) for share in emits]
+    return np.concatenate([np.stack(found, 1), moves * model.moves, emits[:, :len(lengths)].sum(1)[None]])
+
+
+def class_sequences(training: DataFrame, text: str, frequent: Broadcast) -> DataFrame:
+    """(`classes`): the word classes of all texts, two bytes each, cut into sequences."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = Codes(frequent.value)
+        for batch in batches:
+            for group in groups_of(batch["text"].tolist(), CHARACTERS_AT_ONCE):
+                words = [tokens_of(t) for t in group]
+                classes = codes.classes[codes.of(list(chain.from_iterable(words)))].astype(np.uint16)
+                ends = np.cumsum([len(ws) for ws in words]).tolist()
+                yield pd.DataFrame({"classes": [classes[i:min(i + SEQUENCE, end)].tobytes() for start, end in
+                                                zip([0, *ends], ends) for i in range(start, end, SEQUENCE)]})
+
+    return training.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(encode, "classes binary")
 
 
 def train(training: DataFrame, text: str, frequent: Broadcast, shares: np.ndarray) -> Model:
     """Baum-Welch: tasks add up expected counts, Spark sums them, each step makes a new model."""
     spark, model = training.sparkSession, Model.first(shares)
-    for number, part in enumerate(STEPS):
+    sequences = class_sequences(training, text, frequent).checkpoint()
+    for _ in range(STEPS):
         now = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            codes, total = Codes(frequent.value), np.zeros((CLASSES + STATES + 1, STATES))
+            total = np.zeros((CLASSES + STATES + 1, STATES))
             for batch in batches:
-                for group in groups_of(batch["text"].tolist(), CHARACTERS_AT_ONCE):
-                    words = [tokens_of(t) for t in group]
-                    lengths = [min(SEQUENCE, len(ws) - i) for ws in words for i in range(0, len(ws), SEQUENCE)]
-                    classes = codes.classes[codes.of(list(chain.from_iterable(words)))]
-                    total += expected_counts(now.value, classes, np.array(lengths))
+                for i in range(0, len(batch), SEQUENCES_AT_ONCE):
+                    group = batch["classes"].iloc[i:i + SEQUENCES_AT_ONCE].tolist()
+                    classes = np.frombuffer(b"".join(group), np.uint16).astype(np.int64)
+                    total += expected_counts(now.value, classes, np.array([len(s) // 2 for s in group]))
             out = pd.DataFrame(total, columns=COLUMNS)
             out.insert(0, "row", range(len(total)))
             yield out[total.any(axis=1)]
 
-        of_text = F.pmod(F.xxhash64(F.lit(number), text), F.lit(1 << 20))
-        summed = (training.where(of_text < part * (1 << 20)).select(F.coalesce(text, F.lit("")).alias("text"))
-                  .mapInPandas(expect, "row int, " + ", ".join(f"{c} double" for c in COLUMNS))
+        summed = (sequences.mapInPandas(expect, "row int, " + ", ".join(f"{c} double" for c in COLUMNS))
                   .groupBy("row").agg(*(F.sum(c).alias(c) for c in COLUMNS)).toPandas())
         counts = np.zeros((CLASSES + STATES + 1, STATES))
         counts[summed["row"]] = summed[COLUMNS]

@@ -244,6 +244,16 @@ def test_forward_and_expected_counts_equal_sums_over_all_paths():
     assert np.allclose(hmm.expected_counts(model, flat, lengths), counts)
 
 
+def test_every_training_step_reads_all_texts(spark, monkeypatch):
+    steps, make = [], hmm.Model.from_counts
+    monkeypatch.setattr(hmm.Model, "from_counts", lambda *counts: steps.append(counts) or make(*counts))
+    texts = [prose(1, 300), prose(1, 300), prose(2, 20), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sequence_scores(docs, docs)
+    # Sequences and tokens, ends included; the two long texts are cut in two.
+    assert [(round(start.sum(), 6), round(emits.sum(), 6)) for start, _, emits, _ in steps] == [(7, 625)] * hmm.STEPS
+
+
 def test_states_gain_over_unigrams_on_held_out_texts(spark):
     rows = [(i, prose(i, 150, ("en", "fr")[i % 2])) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
