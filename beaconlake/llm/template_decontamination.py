@@ -2,12 +2,14 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are matched by hash; the values behind the
-placeholders must then map one to one between the item and the document.
+placeholders must then agree between the item and the document. Each window is
+also matched with its names as plain words, so that a copy in other case is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,13 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs km/
          "v kv w kw mw j kj cal kcal pa kpa bar c f k usd eur gbp percent dollars euros pounds cents metres meters "
          "kilometres kilometers miles feet inches grams kilograms litres liters seconds minutes hours days weeks "
          "months years degrees").split()
-# A window needs so many plain words, so that runs of names or numbers match nothing.
+# Capitalised words that are no names where they start a sentence.
+OPENERS = ("The An This That These Those There Here What Who Whom Whose Which When Where Why How If In On At Of To By For "
+           "From With Without And But Or So Then As He She It They We You His Her Its Their Our My Your Is Are Was Were Do "
+           "Does Did Has Have Had Can Could Will Would Should May Might Must Not No Yes All Any Some Each Every Both One "
+           "Two Three Many Much More Most After Before During While Since Until Because Although Let Find Solve Add "
+           "Calculate Compute Suppose Given Yesterday Today Tomorrow Now").split()
+# Windows with fewer plain words are matched by their literal words, so that runs of names or numbers match no others.
 PLAIN_WORDS = 3
 # Tables of up to so many narrow rows are broadcast, some 50 MB; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -29,9 +37,11 @@ PUNCTUATION = r"[!-/:-@\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3001-\u303f]+"
 def plain_words(text: Column) -> Column:
     """The text in lower case without punctuation; names keep a leading mark.
 
-    A name is a capitalised word that does not start a sentence.
+    A name is a capitalised word; at the start of a sentence, one that is not among OPENERS.
     """
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;:]\s\p{Lu})(?=\p{Ll})", NAME + "$0")
+    inside, opener = r"(?<=[\p{L}\p{N},;:]\s\p{Lu})", rf"(?<!(?=(?:{'|'.join(OPENERS)})\b)\p{{Lu}})"
+    starts = r"(?<=(?:^|\s)[\"'(\[\u201c\u2018]?\p{Lu})"
+    named = F.regexp_replace(text, rf"\p{{Lu}}(?=\p{{Ll}})(?:{inside}|{starts}{opener})", NAME + "$0")
     return F.trim(F.lower(F.regexp_replace(named, PUNCTUATION, "")), F.lit(" \t\r\n"))
 
 
@@ -47,17 +57,37 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(template: Column, size: int) -> Column:
-    """Hashes of every window of template words, in order; NULL for fewer words."""
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - size)
-        return F.when(F.size(words) >= size, F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(size)))))
+def _windows(words: Column, size: int) -> Column:
+    """(`hash`, `free`) of every window of `plain_words`, in order, first with names as placeholders, then as words.
 
-    return bound(F.split(template, r"\s+"), windows)
+    `free` windows are hashed by their template, those with too few plain words
+    by their literal words. Texts of fewer words have none.
+    """
+    literal = F.translate(words, NAME, "")
+
+    def windows(both: Column) -> Column:
+        template, plain = both["template"], both["plain"]
+
+        def window(i: Column) -> Column:
+            free = sum((template[i + k] > UNIT).cast("int") for k in range(size)) >= min(size, PLAIN_WORDS)
+            return F.struct(F.when(free, F.xxhash64(*(template[i + k] for k in range(size))))
+                            .otherwise(F.xxhash64(*(plain[i + k] for k in range(size)))).alias("hash"), free.alias("free"))
+
+        return F.when(F.size(plain) >= size, F.transform(F.sequence(F.lit(0), F.size(plain) - size), window))
+
+    plain = F.split(literal, r"\s+").alias("plain")
+    return F.array(*(bound(F.struct(F.split(template_of(w), r"\s+").alias("template"), plain), windows)
+                     for w in (words, literal)))
+
+
+def _placed_windows(df: DataFrame, key: str, words: Column, size: int, at: str) -> DataFrame:
+    """(`key`, `at`, `hash`, `free`) of all windows of so many words."""
+    return (df.where(words != "").select(key, F.explode(_windows(words, size)).alias("windows"))
+            .select(key, F.posexplode("windows").alias(at, "window")).select(key, at, "window.hash", "window.free"))
 
 
 def _slots(words: Column) -> Column:
-    """(position, value) of each placeholder."""
+    """(position, value, kind) of each placeholder."""
     both = F.arrays_zip(F.split(words, r"\s+").alias("value"), F.split(template_of(words), r"\s+").alias("kind"))
     placed = F.transform(both, lambda s, i: F.struct(i.alias("at"), s["value"].alias("value"), s["kind"].alias("kind")))
     return F.filter(placed, lambda s: s["kind"].isin(NAME, NUMBER, UNIT))
@@ -74,45 +104,52 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
 
     `text_id` is the text's xxhash64, so equal texts are judged together,
     whatever their keys. An item counts as held if `min_coverage` of its
-    windows occur in the text and, wherever they line up, each value behind a
-    placeholder stands for one value only. Items of fewer than `window` words
+    windows, or of those matched by template, occur in the text and, wherever
+    they line up, each value behind a placeholder stands for one value only,
+    and no two values for the same one. Items of fewer than `window` words
     and NULL texts match nothing.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     items = (benchmark.select(F.col(item).alias("item_id"), plain_words(F.col(item_text)).alias("words")).distinct()
-             .withColumn("template", template_of(F.col("words"))))
-    placeholders = F.size(F.filter(F.slice(F.split("template", r"\s+"), F.col("item_at") + 1, window),
-                                   lambda w: w.isin(NAME, NUMBER, UNIT)))
-    item_windows = (items.select("item_id", "template", F.posexplode(_windows(F.col("template"), window)).alias(
-                        "item_at", "hash"))
-                    .where(placeholders <= max(0, window - PLAIN_WORDS)).select("item_id", "item_at", "hash").checkpoint())
-    lengths = item_windows.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows"))
-
-    windows = _windows(template_of(plain_words(F.col(text))), window)
-    hits = (texts.select(F.xxhash64(text).alias("text_id"), F.posexplode(windows).alias("at", "hash"))
-            .join(broadcast_if_small(item_windows), "hash")
-            .select("text_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+             .where(F.size(F.split("words", r"\s+")) >= window).withColumn("size", F.least(F.size(F.split("words", r"\s+")), F.lit(window))).checkpoint())
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [window]
+    item_windows = reduce(DataFrame.union, (
+        _placed_windows(items.where(F.col("size") == n), "item_id", F.col("words"), n, "item_at") for n in sizes))
+    item_windows = item_windows.where("free").distinct().checkpoint()
+    lengths = item_windows.groupBy("item_id").agg(
+        F.count_distinct("item_at").alias("item_windows"),
+        F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("free_windows"))
+
+    worded = texts.select(F.xxhash64(text).alias("text_id"), plain_words(F.col(text)).alias("words"))
+    small = broadcast_if_small(item_windows)
+    hits = reduce(DataFrame.union, (
+        _placed_windows(worded, "text_id", F.col("words"), n, "at").drop("free").join(small, "hash") for n in sizes))
+    hits = (hits.select("text_id", "item_id", "item_at", "free", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct().checkpoint())
 
     # Values behind the placeholders where item and text line up.
     slots = items.select("item_id", F.explode(_slots(F.col("words"))).alias("slot"))
-    slots = slots.select("item_id", F.col("slot.at").alias("slot_at"), F.col("slot.value").alias("item_value"))
+    slots = slots.select("item_id", F.col("slot.at").alias("slot_at"), F.col("slot.value").alias("item_value"),
+                         (F.col("slot.kind") == NAME).alias("named"))
     expected = (hits.join(slots, "item_id").where(F.col("slot_at").between(F.col("item_at"), F.col("item_at") + window - 1))
-                .select("text_id", "item_id", "shift", "item_value", (F.col("slot_at") + F.col("shift")).alias("at"))
+                .select("text_id", "item_id", "shift", "item_value", "named", (F.col("slot_at") + F.col("shift")).alias("at"))
                 .distinct().checkpoint())
     found = (texts.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
              .join(broadcast_if_small(expected.select("text_id").distinct()), "text_id", "left_semi")
              .select("text_id", F.explode(_slots(plain_words(F.col("text")))).alias("slot"))
              .select("text_id", F.col("slot.at").alias("at"), F.col("slot.value").alias("value")).distinct())
-    one_to_one = ((F.count_distinct("item_value") == F.count_distinct("item_value", "value"))
-                  & (F.count_distinct("value") == F.count_distinct("item_value", "value")))
+    name = F.col("value")
+    agree = ((F.count_distinct("item_value") == F.count_distinct("item_value", "value"))
+             & (F.count_distinct(name) == F.count_distinct("item_value", name)))
     changed = F.count_distinct(F.when(F.col("item_value") != F.col("value"), F.col("item_value")))
     lined_up = (expected.join(found, ["text_id", "at"]).groupBy("text_id", "item_id", "shift")
-                .agg(one_to_one.alias("consistent"), changed.alias("changed")))
+                .agg(agree.alias("consistent"), changed.alias("changed")))
     agreed = hits.join(lined_up, ["text_id", "item_id", "shift"], "left").where("coalesce(consistent, true)")
     return (agreed.groupBy("text_id", "item_id")
-            .agg(F.count_distinct("item_at").alias("n"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
-            .join(lengths, "item_id").withColumn("coverage", F.col("n") / F.col("item_windows"))
+            .agg(F.count_distinct("item_at").alias("n"),
+                 F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("n_free"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
+            .join(lengths, "item_id").withColumn("coverage", F.greatest(
+                F.col("n") / F.col("item_windows"), F.expr("try_divide(n_free, free_windows)")))
             .where(F.col("coverage") >= min_coverage)
             .select("text_id", "item_id", "coverage", "changed_slots").checkpoint())
 

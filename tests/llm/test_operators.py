@@ -145,8 +145,26 @@ def test_changed_questions_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = {r.doc_id: r for r in leaked_items(docs, items).collect()}
-    assert set(found) == {0, 1} and found[0].changed_slots == 0 and found[1].changed_slots == 3
-    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {2, 3, 4, 5, 6}
+    assert set(found) == {0, 1, 4} and found[0].changed_slots == 0 and found[1].changed_slots == 3
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {2, 3, 5, 6}
+
+
+# Made-up questions: (item, text, whether the text holds it).
+SALE = "Natalia sold clips to 48 of her friends in April. Natalia then sold half as many clips to her other friends in May."
+FRUIT = "On Monday the boy bought 3 apples at the market and then he also bought 5 pears for his old mother."
+COPIES = {
+    "name at sentence starts": (SALE, SALE.replace("Natalia", "Maria"), True),
+    "lower case": (SALE, SALE.lower(), True),
+    "lower case and another number": (SALE, SALE.lower().replace("48", "52"), True),
+    "question and statement": ("What is the capital of France?", "Paris is the capital of France.", False),
+}
+
+
+def test_copies_are_found_whatever_their_case_density_and_length(spark):
+    for name, (item, text, held) in COPIES.items():
+        docs = spark.createDataFrame([(1, f"{prose(1, 40)}. {text} {prose(2, 40)}")], "doc_id long, text string")
+        items = spark.createDataFrame([(1, item)], "item_id long, text string")
+        assert (name, leaked_items(docs, items).count()) == (name, int(held))
 
 
 def test_budgets_pass_shortages_to_siblings_first():
