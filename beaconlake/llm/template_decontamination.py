@@ -106,16 +106,16 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     whatever their keys. An item counts as held if `min_coverage` of its
     windows, or of those matched by template, occur in the text and, wherever
     they line up, each value behind a placeholder stands for one value only,
-    and no two values for the same one. Items of fewer than `window` words
-    and NULL texts match nothing.
+    and no two values for the same one. An item of fewer than `window` words is
+    one window. Items without words and NULL texts match nothing.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     items = (benchmark.select(F.col(item).alias("item_id"), plain_words(F.col(item_text)).alias("words")).distinct()
-             .where(F.size(F.split("words", r"\s+")) >= window).withColumn("size", F.least(F.size(F.split("words", r"\s+")), F.lit(window))).checkpoint())
+             .where("words <> ''").withColumn("size", F.least(F.size(F.split("words", r"\s+")), F.lit(window))).checkpoint())
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [window]
     item_windows = reduce(DataFrame.union, (
         _placed_windows(items.where(F.col("size") == n), "item_id", F.col("words"), n, "item_at") for n in sizes))
-    item_windows = item_windows.where("free").distinct().checkpoint()
+    item_windows = item_windows.distinct().checkpoint()
     lengths = item_windows.groupBy("item_id").agg(
         F.count_distinct("item_at").alias("item_windows"),
         F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("free_windows"))

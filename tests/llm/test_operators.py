@@ -156,6 +156,12 @@ COPIES = {
     "name at sentence starts": (SALE, SALE.replace("Natalia", "Maria"), True),
     "lower case": (SALE, SALE.lower(), True),
     "lower case and another number": (SALE, SALE.lower().replace("48", "52"), True),
+    "units": ("Add 12 kg, 7 kg, 30 kg and 5 kg.", "add 12 kg, 7 kg, 30 kg and 5 kg", True),
+    "other units": ("Add 12 kg, 7 kg, 30 kg and 5 kg.", "Add 1 kg, 2 kg, 3 kg and 4 kg.", False),
+    "sum": ("Solve 3 + 4 * 5 - 6 / 2 = 10", "Solve 3 + 4 * 5 - 6 / 2 = 10", True),
+    "names": ("Anna Maria Lopez married John Paul Smith in 1990", "Anna Maria Lopez married John Paul Smith in 1990", True),
+    "short": ("Who painted Guernica?", "who painted guernica", True),
+    "short and other": ("Who painted Guernica?", "Who painted Olympia?", False),
     "question and statement": ("What is the capital of France?", "Paris is the capital of France.", False),
 }
 
