@@ -106,7 +106,7 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     whatever their keys. An item counts as held if `min_coverage` of its
     windows, or of those matched by template, occur in the text and, wherever
     they line up, each value behind a placeholder stands for one value only,
-    and no two values for the same one. An item of fewer than `window` words is
+    and no two names for the same one. An item of fewer than `window` words is
     one window. Items without words and NULL texts match nothing.
     """
     ensure_checkpoint_dir(texts.sparkSession)
@@ -138,7 +138,7 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
              .join(broadcast_if_small(expected.select("text_id").distinct()), "text_id", "left_semi")
              .select("text_id", F.explode(_slots(plain_words(F.col("text")))).alias("slot"))
              .select("text_id", F.col("slot.at").alias("at"), F.col("slot.value").alias("value")).distinct())
-    name = F.col("value")
+    name = F.when(F.col("named"), F.col("value"))
     agree = ((F.count_distinct("item_value") == F.count_distinct("item_value", "value"))
              & (F.count_distinct(name) == F.count_distinct("item_value", name)))
     changed = F.count_distinct(F.when(F.col("item_value") != F.col("value"), F.col("item_value")))

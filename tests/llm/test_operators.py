@@ -162,6 +162,7 @@ COPIES = {
     "names": ("Anna Maria Lopez married John Paul Smith in 1990", "Anna Maria Lopez married John Paul Smith in 1990", True),
     "short": ("Who painted Guernica?", "who painted guernica", True),
     "short and other": ("Who painted Guernica?", "Who painted Olympia?", False),
+    "numbers that become equal": (FRUIT, FRUIT.replace("3", "4").replace("5", "4"), True),
     "question and statement": ("What is the capital of France?", "Paris is the capital of France.", False),
 }
 
