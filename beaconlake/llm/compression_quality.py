@@ -48,7 +48,9 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     base_failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     ratio = len(compressor.compress(raw)) / len(raw) if raw else 0.0
-    chunks = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    chunks = [*range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if chunks and len(raw) % CHUNK_BYTES:
+        chunks.append(len(raw) - CHUNK_BYTES)
     view, bad = memoryview(raw), 0
     for start in chunks:
         shrunk = len(compressor.compress(view[start:start + CHUNK_BYTES])) / CHUNK_BYTES
@@ -70,8 +72,8 @@ def compression_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A document stays if it has 50 words or more, no more than half of them in
     repeated 3-word windows, a compression ratio inside the band for its
-    length, and at most a quarter of its full 4 KB chunks outside the chunk
-    band. NULL and empty texts have no words and are not kept. Rows are judged
+    length, and at most a quarter of its 4 KB chunks outside the chunk band. The
+    last chunk covers the final 4 KB; shorter texts are judged as a whole. NULL and empty texts have no words and are not kept. Rows are judged
     one by one, so repeated rows agree, and columns of the same names are
     replaced.
     """

@@ -69,6 +69,14 @@ def test_quality_counts_and_verdict():
     assert not judge(half)
 
 
+def test_quality_of_the_last_part_of_a_text():
+    rng = random.Random(4)  # made-up words
+    good = " ".join("".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(2, 7))) for _ in range(3000))[:8192]
+    advert = ("buy one now and get another for free today " * 100)[:4095]
+    judge = lambda t: measure(t, zstandard.ZstdCompressor())[-1]
+    assert judge(good) and not judge(good + advert) and not judge(advert + good)
+
+
 def test_token_counts_equal_the_library(spark):
     rng = random.Random(3)
     bits = ["a", "aa", "é", "\x1c", "　", " ", "  ", "\n", "'s", "1", "中文", "😀", "<|endoftext|>", "<|", "the", "\t"]
