@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 # (UTF-8 bytes from which the band holds, lowest ratio, highest ratio) of compressed to plain
 # bytes. Short texts repeat little and carry the frame's own bytes; long ones fill the window.
-DOCUMENT_BANDS = ((0, 0.30, 1.10), (512, 0.28, 0.90), (2048, 0.25, 0.80), (16384, 0.20, 0.75), (262144, 0.12, 0.75))
+# Texts in a dozen languages reach 0.84 at 1 KB, 0.74 at 2 KB and 0.64 at 4 KB, Chinese the most;
+# random bytes in base64 come to 0.80 at 1 KB and stay above 0.75 at any length.
+DOCUMENT_BANDS = ((0, 0.30, 1.10), (512, 0.28, 0.90), (2048, 0.25, 0.745), (4096, 0.25, 0.70), (16384, 0.20, 0.70),
+                  (262144, 0.12, 0.70))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.80)
+CHUNK_BAND = (0.22, 0.70)
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 

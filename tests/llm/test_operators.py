@@ -1,5 +1,6 @@
 """Corpus operators against plain versions of what they compute, over odd rows too."""
 
+import base64
 import hashlib
 import math
 import os
@@ -77,6 +78,12 @@ def test_quality_of_the_last_part_of_a_text():
     assert judge(good) and not judge(good + advert) and not judge(advert + good)
 
 
+def test_encoded_bytes_are_no_prose():
+    for n in (4053, 8106, 14_861, 300_000):
+        text = base64.encodebytes(random.Random(n).randbytes(n)).decode()[:n]  # made-up bytes
+        assert not measure(text, zstandard.ZstdCompressor())[-1]
+
+
 def test_token_counts_equal_the_library(spark):
     rng = random.Random(3)
     bits = ["a", "aa", "é", "\x1c", "　", " ", "  ", "\n", "'s", "1", "中文", "😀", "<|endoftext|>", "<|", "the", "\t"]
