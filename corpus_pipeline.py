@@ -28,10 +28,11 @@ def first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """One document of each group of near copies: that with the smallest id.
 
     Rows without an id take one from their text, above all others, so they
-    stay only where no copy has an id. Of rows that repeat an id one stays.
+    stay only where no copy has an id. Rows that share an id but hold unrelated
+    texts all stay.
     """
     from_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
-    keyed = docs.withColumn("__key", F.coalesce("doc_id", from_text))
+    keyed = docs.withColumn("__key", F.struct(F.coalesce("doc_id", from_text).alias("id"), F.xxhash64("text").alias("text")))
     groups = simhash_groups(keyed, "__key", words_per_shingle=3, max_distance=2)
     first = groups.where("__key = component_id").select("__key").distinct()
     return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
