@@ -4,14 +4,18 @@ as Parquet tables. Each applies one operator to the whole of its table."""
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.fs import work_dir
 from beaconlake.llm.compression_quality import compression_quality
+from beaconlake.llm.hard_negatives import mine_hard_negatives
 from beaconlake.llm.hidden_markov import sequence_scores
 from beaconlake.llm.language_spans import language_spans
+from beaconlake.llm.line_dedup import without_repeated_lines
+from beaconlake.llm.merkle_manifest import leaf_digest, merkle_manifest
 from beaconlake.llm.quality_classifier import quality_scores
 from beaconlake.llm.sharding import ring_shards
 from beaconlake.llm.simhash_links import simhash_groups
@@ -113,3 +117,30 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return sequence_scores(docs, docs.where(~held_out(7, 2))).select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the lines that ten documents or more share."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs, min_documents=10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether it finds out texts whose case was folded.
+
+    A third of the documents, by the checksum of their id, is presented with A-Z in lower case.
+    """
+    docs = table(spark, data_dir, "documents")
+    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, folded).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         leaf_digest("doc_id", "source", "lang", "n_chars", shown).alias("claimed"))
+    return merkle_manifest(leaves, claimed="claimed")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has its label moved on, as wrong labels would be."""
+    vectors = table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", moved), F.col("id") % 100 == 0)
