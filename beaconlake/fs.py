@@ -26,28 +26,6 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file: write a sibling, then rename it over the target in one step."""
-    fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    how = spark.sparkContext._gateway.new_array(rename, 1)
-    how[0] = rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), how)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for `name` under the session's checkpoint folder.
 

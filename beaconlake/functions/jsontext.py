@@ -28,11 +28,16 @@ def parse_object(value: Column | str, fields) -> Column:
     Reading every field as a string keeps quoted numbers: a JSON number gives
     its text and a JSON string its unescaped value. The struct is NULL unless
     the text is exactly one JSON object: the text is read as the only element
-    of an array, so that anything after the object is an error too.
+    of an array, so that anything after the object is an error too. Only a "]"
+    could end that array early; a text with one after an object must also read
+    as the value of a key.
     """
+    value = col_of(value)
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    listed = F.from_json(F.concat(F.lit("["), col_of(value), F.lit("]")), schema, READ_OPTIONS)
-    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), schema, READ_OPTIONS)
+    keyed = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), f"v struct<{fields[0]}: string>", READ_OPTIONS)
+    whole = ~value.rlike(r"\}\s*\]") | keyed["v"].isNotNull()
+    return F.transform(F.array(listed), lambda found: F.when((F.size(found) == 1) & whole, found[0]))[0]
 
 
 def is_object(parsed: Column) -> Column:

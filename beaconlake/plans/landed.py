@@ -28,6 +28,9 @@ ZONE = "Asia/Shanghai"
 # 2026-03-01 00:00:00 UTC, so placeholders land in the index of 2026-03-01.
 REPLAY_FALLBACK_MS = 1772323200000
 
+# Files of a replayed export that one micro-batch reads: its rows are cached while its outputs are written.
+BYTES_PER_TRIGGER = 64 << 30
+
 LOG_INDEX_PREFIX = "nginx-access"
 EVENT_INDEX_PREFIX = "collect-evt"
 PAGE_VIEW_INDEX_PREFIX = "evt-1m-pv"
@@ -50,6 +53,7 @@ def landed(spark: SparkSession, data_dir: str, name: str, by_message: bool = Tru
     return topic.repartition(*MESSAGE_KEYS) if by_message else topic
 
 
-def landed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def landed_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The export files of a landed topic as a stream, from the earliest message on."""
-    return read_landed_topic_stream(spark, os.path.join(data_dir, f"{name}*.parquet"), TEXT_COLUMN[name])
+    return read_landed_topic_stream(spark, os.path.join(data_dir, f"{name}*.parquet"), TEXT_COLUMN[name],
+                                    max_bytes_per_trigger=bytes_per_trigger)

@@ -13,7 +13,7 @@ Each takes a source stream (a Kafka topic or a landed-topic folder, see
   keep the topics as tables, raw or read into their fields
 
 The stateless jobs make each output row from one message; with
-`dedupe` set they first drop export copies of a message (landed
+`dedupe` set they leave out export copies of a message (landed
 topics only). Rejected messages go to the optional reject output.
 """
 
@@ -36,13 +36,9 @@ from beaconlake.streaming.page_views import stream_window_counts
 KEYS = list(MESSAGE_KEYS)
 
 
-def _source(df: DataFrame, dedupe: bool) -> DataFrame:
-    return runner.once_per_message_stream(df) if dedupe else df
-
-
 def messages_to_table(messages: DataFrame, write_messages, checkpoint: str, dedupe: bool = False) -> StreamingQuery:
     """Keep a topic as it is: every message with its coordinates, arrival time and text."""
-    return runner.start(_source(messages, dedupe), write_messages, checkpoint)
+    return runner.start(messages, write_messages, checkpoint, dedupe=dedupe)
 
 
 def event_messages_to_table(records: DataFrame, write_events, checkpoint: str, write_rejects=None,
@@ -51,7 +47,7 @@ def event_messages_to_table(records: DataFrame, write_events, checkpoint: str, w
     write = runner.fan_out(
         (lambda b: ev.accepted(b, keep=KEYS).select(*KEYS, *EVENT_FIELDS), write_events),
         (lambda b: ev.event_record_rejects(b, keep=KEYS).where(F.col("reason") == ev.MALFORMED), write_rejects))
-    return runner.start(ev.parse_event_records(_source(records, dedupe)), write, checkpoint)
+    return runner.start(ev.parse_event_records(records), write, checkpoint, dedupe=dedupe)
 
 
 def access_messages_to_table(records: DataFrame, write_records, checkpoint: str, write_rejects=None,
@@ -60,7 +56,7 @@ def access_messages_to_table(records: DataFrame, write_records, checkpoint: str,
     write = runner.fan_out(
         (lambda b: rec.strict_records(b, keep=KEYS), write_records),
         (lambda b: rec.record_rejects(b, keep=KEYS), write_rejects))
-    return runner.start(rec.parse_access_records(_source(records, dedupe)), write, checkpoint)
+    return runner.start(rec.parse_access_records(records), write, checkpoint, dedupe=dedupe)
 
 
 def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None, keys=KEYS) -> DataFrame:
@@ -75,11 +71,11 @@ def logs_to_daily_log_index(lines: DataFrame, write_documents, checkpoint: str,
     """Raw nginx lines to log documents routed by their own day; placeholders for unmatched lines
     carry the processing time (or `fallback_ms`). `keys` are the source columns kept on every
     document (the topic coordinates; none for a folder of log files)."""
-    tagged = al.parse_access_logs(_source(lines, dedupe))
+    tagged = al.parse_access_logs(lines)
     write = runner.fan_out(
         (lambda b: log_documents_of(b, prefix, zone, fallback_ms, list(keys)), write_documents),
         (lambda b: al.access_log_rejects(b, keep=list(keys)), write_rejects))
-    return runner.start(tagged, write, checkpoint, processing_time=processing_time)
+    return runner.start(tagged, write, checkpoint, processing_time=processing_time, dedupe=dedupe)
 
 
 def event_messages_of(events: DataFrame) -> DataFrame:
@@ -95,11 +91,11 @@ def logs_to_event_topic(lines: DataFrame, write_messages, checkpoint: str, fallb
     Output rows carry the source coordinates and arrival time, the six fields
     and `value`, the message text.
     """
-    events = ev.events_from_lines(_source(lines, dedupe), keep=[*KEYS, "kafka_ts"], fallback_ms=fallback_ms)
+    events = ev.events_from_lines(lines, keep=[*KEYS, "kafka_ts"], fallback_ms=fallback_ms)
     write = runner.fan_out(
         (event_messages_of, write_messages),
         (lambda b: ev.line_event_rejects(b, keep=KEYS), write_rejects))
-    return runner.start(events, write, checkpoint, processing_time=processing_time)
+    return runner.start(events, write, checkpoint, processing_time=processing_time, dedupe=dedupe)
 
 
 def event_documents_of(parsed: DataFrame, prefix: str, zone: str) -> DataFrame:
@@ -116,11 +112,11 @@ def events_to_daily_event_index(records: DataFrame, write_documents, checkpoint:
     Untimed events (ts NULL or "") are dropped; malformed messages and a ts
     that is not an integer go to the reject output.
     """
-    parsed = ev.parse_event_records(_source(records, dedupe))
+    parsed = ev.parse_event_records(records)
     write = runner.fan_out(
         (lambda b: event_documents_of(b, prefix, zone), write_documents),
         (lambda b: ev.event_record_rejects(b, keep=KEYS), write_rejects))
-    return runner.start(parsed, write, checkpoint, processing_time=processing_time)
+    return runner.start(parsed, write, checkpoint, processing_time=processing_time, dedupe=dedupe)
 
 
 def timed_event_stream(records: DataFrame) -> DataFrame:
@@ -178,8 +174,8 @@ def parsed_logs_to_event_index(records: DataFrame, write_documents, checkpoint:
     rejected; ts stays a string and requests without a query give six
     empty strings.
     """
-    tagged = record_events_of(_source(records, dedupe))
+    tagged = record_events_of(records)
     write = runner.fan_out(
         (lambda b: fixed_index_events_of(b, index), write_documents),
         (record_event_rejects, write_rejects))
-    return runner.start(tagged, write, checkpoint, processing_time=processing_time)
+    return runner.start(tagged, write, checkpoint, processing_time=processing_time, dedupe=dedupe)

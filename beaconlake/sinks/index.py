@@ -11,20 +11,20 @@ a bounded DataFrame) and its batch id:
   comes from each row's `index_name`, and ids made from key columns let
   replays overwrite instead of append.
 
-`upsert_index_folder` merges a delivery into a keyed index folder, so a
+`upsert_index_folder` merges a delivery into daily indices by key, so a
 replay replaces documents instead of duplicating them.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beaconlake import fs
+from beaconlake.fs import work_dir
 from beaconlake.functions.jsontext import WALL_CLOCK_FORMAT, WRITE_OPTIONS
 
 ES_FORMAT = "org.elasticsearch.spark.sql"
@@ -38,34 +38,34 @@ def index_folder_writer(root: str):
     return write
 
 
-def _documents(reader: DataFrameReader, paths, schema: T.StructType) -> DataFrame:
-    doc_schema = T.StructType([f for f in schema.fields if f.name != "index_name"])
-    df = reader.schema(doc_schema).option("timestampNTZFormat", WALL_CLOCK_FORMAT).json(paths)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_index_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every document written under `root`, with its `index_name`, in the column order of `schema`."""
-    return _documents(spark.read, root, schema)
+    doc_schema = T.StructType([f for f in schema.fields if f.name != "index_name"])
+    df = spark.read.schema(doc_schema).option("timestampNTZFormat", WALL_CLOCK_FORMAT).json(root)
+    if "index_name" not in df.columns:  # no document has been written yet
+        df = df.withColumn("index_name", F.lit(None))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def elasticsearch_writer(hosts: str, username: str | None = None, password: str | None = None,
-                         id_cols=(), options: dict | None = None):
+                         id_cols=(), options: dict | None = None, hidden=()):
     """foreachBatch function bulk-writing rows to the Elasticsearch index named by `index_name`.
 
     With `id_cols` a document's id follows from those columns, so a replayed
     batch overwrites its documents; without them it appends them again. Page
     views are named by ts, app and url, other documents by their message.
+    `hidden` columns stay out of the documents.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        hidden = "index_name"
+        excluded = ["index_name", *hidden]
         named = {}
         if id_cols:
             batch = batch.withColumn("document_id", document_id(*id_cols))
-            hidden, named = "index_name,document_id", {"es.mapping.id": "document_id"}
+            excluded.append("document_id")
+            named = {"es.mapping.id": "document_id"}
         login = {"es.net.http.auth.user": username, "es.net.http.auth.pass": password or ""} if username else {}
         (batch.write.format(ES_FORMAT).mode("append")
-         .options(**{"es.nodes": hosts, "es.resource": "{index_name}", "es.mapping.exclude": hidden,
+         .options(**{"es.nodes": hosts, "es.resource": "{index_name}", "es.mapping.exclude": ",".join(excluded),
                      "es.mapping.date.rich": "false"} | named | login | (options or {}))
          .save())
     return write
@@ -76,46 +76,55 @@ def document_id(*cols: str):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def _current(spark: SparkSession, root: str) -> dict[str, str]:
-    """The version that holds each index folder of a keyed index."""
-    text = fs.read_text(spark, f"{root}/CURRENT")
-    return dict(line.split("\t") for line in text.splitlines()) if text else {}
-
+def document_folder_writer(root: str, id_cols):
+    """foreachBatch function writing each micro-batch as index documents with their metadata.
 
-def _held(spark: SparkSession, root: str, current: dict[str, str], schema: T.StructType) -> DataFrame:
-    if not current:
-        return spark.createDataFrame([], schema)
-    paths = [f"{root}/{version}/{name}" for name, version in current.items()]
-    return _documents(spark.read.option("basePath", root), paths, schema)
+    A line is `{"_index":...,"_id":...,"_source":{...}}`, as search engines dump
+    an index: the id comes from `id_cols`, the source has all other columns.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        source = F.struct(*[c for c in batch.columns if c != "index_name" and c not in id_cols])
+        line = F.struct(F.col("index_name").alias("_index"), F.concat_ws("-", *id_cols).alias("_id"), source.alias("_source"))
+        batch.select(F.to_json(line, WRITE_OPTIONS)).write.mode("overwrite").text(os.path.join(root, f"batch_id={batch_id}"))
+    return write
 
 
-def read_keyed_index(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The documents of a keyed index as of its last complete upsert."""
-    root = root.rstrip("/")
-    return _held(spark, root, _current(spark, root), schema)
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """(`index_name`, `id`, `doc`) of the documents that `document_folder_writer` wrote; `doc` is the source's text."""
+    lines = spark.read.schema("_index string, _id string, _source string").json(root)
+    return lines.select(F.col("_index").alias("index_name"), F.col("_id").alias("id"), F.col("_source").alias("doc"))
 
 
 def upsert_index_folder(spark: SparkSession, root: str, delivery: DataFrame, keys, schema: T.StructType) -> None:
-    """Merge `delivery` into the keyed index under `root`.
+    """Merge `delivery` into the daily indices under `root`, folders named `index_name=<name>`.
 
     A later document replaces an earlier one with the same key (NULL equals
-    NULL); `keys` include `index_name`. The delivery is written once, as a new
-    version of the indices it touches; their other documents are added to it,
-    and no other index is read or written. `root`/CURRENT names the version of
-    every index and is replaced last, in one step: until then readers see the
-    index as it was, and a run that breaks off changes nothing.
+    NULL); `keys` include `index_name`. Only the indices that the delivery
+    touches are read and replaced. The merged documents are first written to a
+    work folder, so a run that breaks off before they are complete changes nothing.
     """
-    root = root.rstrip("/")
-    name = f"version=v{uuid.uuid4().hex}"
-    version = f"{root}/{name}"
-    (delivery.select(*schema.fieldNames()).write.partitionBy("index_name").options(**WRITE_OPTIONS).json(version))
-    current = _current(spark, root)
-    touched = [folder for folder in fs.folder_names(spark, version) if folder.startswith("index_name=")]
-    before = {folder: current[folder] for folder in touched if folder in current}
-    if before:
-        new = read_index_folder(spark, version, schema).select(*[F.col(k).alias(f"new_{k}") for k in keys])
+    work = work_dir(spark, "upsert")
+    write_indices(delivery.select(*schema.fieldNames()), f"{work}/new")
+    new = read_index_folder(spark, f"{work}/new", schema)
+    touched = [f.removeprefix("index_name=") for f in fs.folder_names(spark, f"{work}/new") if f.startswith("index_name=")]
+    if not touched:
+        return
+    merged = new
+    if fs.exists(spark, root):
+        later = new.select(*[F.col(k).alias(f"new_{k}") for k in keys])
         same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
-        (_held(spark, root, before, schema).join(new, same, "left_anti")
-         .write.mode("append").partitionBy("index_name").options(**WRITE_OPTIONS).json(version))
-    held = current | dict.fromkeys(touched, name)
-    fs.write_text(spark, f"{root}/CURRENT", "\n".join(f"{folder}\t{where}" for folder, where in held.items()))
+        held = read_index_folder(spark, root, schema).where(F.col("index_name").isin(touched))
+        merged = new.unionByName(held.join(later, same, "left_anti"))
+    write_indices(merged, f"{work}/merged")
+    write_indices(read_index_folder(spark, f"{work}/merged", schema), root)
+
+
+def write_indices(docs: DataFrame, root: str) -> None:
+    """Write documents to the folders of their indices; an index that gets some is replaced as a whole, others stay."""
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_name")
+     .options(**WRITE_OPTIONS).json(root))
+
+
+def keyed_index_writer(root: str, keys, schema: T.StructType):
+    """foreachBatch function merging each micro-batch into the daily indices under `root` (see `upsert_index_folder`)."""
+    return lambda batch, batch_id: upsert_index_folder(batch.sparkSession, root, batch, keys, schema)

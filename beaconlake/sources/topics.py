@@ -31,11 +31,17 @@ def read_landed_topic(spark: SparkSession, path: str, text_col: str = "value") -
 
 
 def read_landed_topic_stream(spark: SparkSession, folder: str, text_col: str = "value",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of landed topic files as a stream; each new file is read once."""
+                             max_files_per_trigger: int | None = None,
+                             max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A folder of landed topic files as a stream; each new file is read once.
+
+    A micro-batch takes so many files, or files of so many bytes; all that are there without a limit.
+    """
     reader = spark.readStream.schema(_landed_schema(text_col))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -2,8 +2,8 @@
 
 Every job writes through `foreachBatch`: the batch function receives the
 micro-batch and its id, and the sinks in `beaconlake.sinks` make a replayed
-batch overwrite what it wrote before. Offsets, open windows and
-deduplication state live in the checkpoint folder, so a restarted query
+batch overwrite what it wrote before. Offsets, open windows and the bitmaps
+of delivered messages live in the checkpoint folder, so a restarted query
 resumes where it stopped.
 """
 
@@ -12,23 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconlake.schemas import MESSAGE_KEYS
+from beaconlake.streaming.delivered import once_per_message
 
 
-def once_per_message_stream(df: DataFrame) -> DataFrame:
-    """Drop copies of a message on a landed-topic stream, however far apart they arrive.
+def start(df: DataFrame, write_batch, checkpoint: str, output_mode: str = "append",
+          processing_time: str | None = None, query_name: str | None = None, dedupe: bool = False) -> StreamingQuery:
+    """Start `df` writing each micro-batch with `write_batch(batch_df, batch_id)`.
 
-    The state holds the coordinates of every message, since a horizon in time
-    would also drop first copies that arrive behind it. It suits the replay of
-    a bounded export; a live Kafka source yields each offset once and needs no
-    such step.
+    With `dedupe`, for replays of a landed topic, copies of a message are left
+    out however far apart they arrive; `df` must carry the message coordinates.
+    A live Kafka source yields each offset once and needs no such step.
     """
-    return df.dropDuplicates(list(MESSAGE_KEYS))
-
-
-def start(df: DataFrame, write_batch, checkpoint: str, output_mode: str = "append",
-          processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start `df` writing each micro-batch with `write_batch(batch_df, batch_id)`."""
+    if dedupe:
+        write_batch = once_per_message(write_batch, f"{checkpoint}/delivered")
     w = (df.writeStream.outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(write_batch))

@@ -11,7 +11,8 @@ from beaconlake.functions.jsontext import WALL_CLOCK_FORMAT
 from beaconlake.sinks.files import write_json_lines
 from beaconlake.sinks import index
 from beaconlake.sinks.index import (
-    elasticsearch_writer, index_folder_writer, read_index_folder, read_keyed_index, upsert_index_folder,
+    document_folder_writer, elasticsearch_writer, index_folder_writer, read_documents, read_index_folder,
+    upsert_index_folder,
 )
 from beaconlake.sinks.topic import kafka_writer
 
@@ -44,7 +45,7 @@ KEYS = ["index_name", "ts", "app"]
 
 
 def held(spark, root):
-    return sorted((tuple(r) for r in read_keyed_index(spark, root, SCHEMA).collect()), key=repr)
+    return sorted((tuple(r) for r in read_index_folder(spark, root, SCHEMA).collect()), key=repr)
 
 
 def test_upsert_replaces_by_key_with_null_keys(spark):
@@ -52,22 +53,27 @@ def test_upsert_replaces_by_key_with_null_keys(spark):
     first = spark.createDataFrame([("i", 1, "a", 1), ("i", 1, None, 1), ("i", 2, "a", 5), ("j", 1, "a", 4)], SCHEMA)
     second = spark.createDataFrame([("i", 1, "a", 2), ("i", 1, None, 7), ("k", 1, "a", 9)], SCHEMA)
     upsert_index_folder(spark, root, first, KEYS, SCHEMA)
+    untouched = sorted(os.listdir(f"{root}/index_name=j"))
     upsert_index_folder(spark, root, second, KEYS, SCHEMA)
-    assert held(spark, root) == sorted([("i", 1, "a", 2), ("i", 1, None, 7), ("i", 2, "a", 5), ("j", 1, "a", 4),
-                                        ("k", 1, "a", 9)], key=repr)
-    newest = [line.split("\t") for line in open(os.path.join(root, "CURRENT"))]
-    versions = {folder: version.strip() for folder, version in newest}
-    assert versions["index_name=i"] == versions["index_name=k"] != versions["index_name=j"]
+    expected = sorted([("i", 1, "a", 2), ("i", 1, None, 7), ("i", 2, "a", 5), ("j", 1, "a", 4), ("k", 1, "a", 9)], key=repr)
+    assert held(spark, root) == expected
+    assert sorted(os.listdir(f"{root}/index_name=j")) == untouched
+    upsert_index_folder(spark, root, second, KEYS, SCHEMA)
+    upsert_index_folder(spark, root, second.limit(0), KEYS, SCHEMA)
+    assert held(spark, root) == expected
 
 
 def test_broken_upsert_changes_nothing(spark, monkeypatch):
     root = tempfile.mkdtemp()
     upsert_index_folder(spark, root, spark.createDataFrame([("i", 1, "a", 1)], SCHEMA), KEYS, SCHEMA)
 
-    def crash(*_):
-        raise OSError("lost before the new version was named")
+    def crash(docs, path):
+        if path.endswith("/merged"):
+            raise OSError("lost before the merged documents were complete")
+        return write_indices(docs, path)
+    write_indices = index.write_indices
     with monkeypatch.context() as broken:
-        broken.setattr(index.fs, "write_text", crash)
+        broken.setattr(index, "write_indices", crash)
         with pytest.raises(OSError):
             upsert_index_folder(spark, root, spark.createDataFrame([("i", 1, "a", 2)], SCHEMA), KEYS, SCHEMA)
     assert held(spark, root) == [("i", 1, "a", 1)]
@@ -75,6 +81,17 @@ def test_broken_upsert_changes_nothing(spark, monkeypatch):
     assert held(spark, root) == [("i", 1, "a", 1), ("i", 2, "a", 3)]
 
 
+def test_documents_hold_their_source_and_nothing_else(spark):
+    root = tempfile.mkdtemp()
+    write = document_folder_writer(root, ["part", "offset"])
+    batch = spark.sql("""SELECT 'evts' AS index_name, 3 AS part, 7L AS offset, 'pv' AS evt, CAST(NULL AS STRING) AS url, 'é"\\n' AS app""")
+    write(batch, 0)
+    write(batch, 0)
+    source = json.dumps({"evt": "pv", "url": None, "app": 'é"\n'}, ensure_ascii=False, separators=(",", ":"))
+    assert [r.value for r in spark.read.text(root).collect()] == ['{"_index":"evts","_id":"3-7","_source":' + source + "}"]
+    assert [tuple(r) for r in read_documents(spark, root).collect()] == [("evts", "3-7", source)]
+
+
 def test_empty_index_reads_as_no_rows(spark):
     assert held(spark, tempfile.mkdtemp()) == []
 
@@ -130,4 +147,7 @@ def test_elasticsearch_ids_follow_from_their_columns(spark):
     assert batch.told["es.mapping.exclude"] == "index_name,document_id"
     plain = Recorder(rows)
     elasticsearch_writer("es:9200")(plain, 0)
+    hidden = Recorder(rows)
+    elasticsearch_writer("es:9200", hidden=("ts",))(hidden, 0)
+    assert hidden.told["es.mapping.exclude"] == "index_name,ts"
     assert "es.mapping.id" not in plain.told and "document_id" not in plain.df.columns

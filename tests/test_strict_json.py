@@ -1,21 +1,15 @@
-"""JSON objects are read strictly, streams lose no message, and small files are replaced in one step."""
-
-import datetime
+"""JSON objects are read strictly."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from beaconlake import fs
 from beaconlake.functions.jsontext import is_object, parse_object
 from beaconlake.plans import file_jobs
-from beaconlake.sources.topics import read_landed_topic_stream
-from beaconlake.streaming.runner import drain, once_per_message_stream, start
 
 
 def test_only_whole_objects_are_accepted(spark):
-    good = ['{}', ' {"evt":"pv"} ', '{"evt":1,"x":[1]}', '{"evt":null}']
+    good = ['{}', '{"x":[{"a":1}],"evt":"}]"}', '{"x":[{"a":1} ]}', ' {"evt":"pv"} ', '{"evt":1,"x":[1]}', '{"evt":null}']
     bad = ['{"evt":"pv"} junk', '{"evt":"pv"}{"evt":"cli"}', "{'evt':'pv'}", '{"evt":NaN}', "[]", '"pv"', "", "{oops",
-           '{"a":1},{"b":2}', "7", None]
+           '{"a":1},{"b":2}', "7", None, '{"evt":"pv"}]', '{"evt":"pv"}] junk', '{"evt":"pv"} ] [', '{"x":[{"a":1}]}]']
     df = spark.createDataFrame([(v,) for v in good + bad], "value string")
     got = df.select("value", is_object(parse_object("value", ["evt"])).alias("ok")).collect()
     assert [r.value for r in got if r.ok] == good
@@ -39,25 +33,3 @@ def test_strict_and_tolerant_record_scans(spark, tmp_path):
     got = file_jobs.scan_setting_aside(spark, read, path, f"file://{tmp_path}/work")
     assert sorted(r.time_local for r in got.collect()) == [1, 1772554667000]
     assert {r.value for r in spark.read.text(f"file://{tmp_path}/work/malformed").collect()} == set(LINES[2:])
-
-
-def test_stream_keeps_each_message_once_whatever_its_arrival(spark, tmp_path):
-    src, out = f"file://{tmp_path}/src", f"file://{tmp_path}/out"
-    base = datetime.datetime(2026, 3, 6, 12)
-    for part, hours in enumerate((5, 0, 3, 0)):  # later files are hours behind; the last repeats the second
-        rows = [(0, (part if part < 3 else 1) * 10 + i, base + datetime.timedelta(hours=hours), "x") for i in range(10)]
-        spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string").coalesce(
-            1).write.parquet(f"{src}/slice-{part}")
-    stream = once_per_message_stream(read_landed_topic_stream(spark, f"{src}/slice-*/*.parquet", "value",
-                                                              max_files_per_trigger=1))
-    drain(start(stream, lambda df, i: df.write.mode("overwrite").parquet(f"{out}/batch={i}"), f"{out}-checkpoint"))
-    got = spark.read.parquet(out).groupBy("kafka_offset").agg(F.count("*").alias("n")).collect()
-    assert sorted((r.kafka_offset, r.n) for r in got) == [(i, 1) for i in range(30)]
-
-
-def test_small_files_are_replaced(spark, tmp_path):
-    path = f"file://{tmp_path}/CURRENT"
-    fs.write_text(spark, path, "one")
-    fs.write_text(spark, path, "two")
-    assert fs.read_text(spark, path) == "two"
-    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["CURRENT"]
