@@ -26,6 +26,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; an existing one is an error."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for `name` under the session's checkpoint folder.
 

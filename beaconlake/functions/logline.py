@@ -32,7 +32,7 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # English month abbreviations as a log writes them; the month is matched
 # case-sensitively, as a strict date parser does.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_WELL_FORMED_TIME = (r"\A[0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
+WELL_FORMED_TIME = (r"\A[0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
 
 # Offset the wall clock of a log line is read at when the written offset is ignored.
 DEFAULT_ASSUMED_OFFSET_MINUTES = 8 * 60
@@ -53,14 +53,14 @@ _SEP = "\n"
 # One regexp_replace that rewrites a matching line to its nine groups joined
 # by newlines (with a leading newline as the "matched" mark). It is only used
 # for lines without a newline, where the split is unambiguous.
-_REWRITE_PATTERN = r"(?s)\A.*?" + SEARCH_PATTERN + r".*\z"
-_REWRITE_TO = "".join(_SEP + f"${i}" for i in range(1, 10))
+REWRITE_PATTERN = r"(?s)\A.*?" + SEARCH_PATTERN + r".*\z"
+REWRITE_TO = "".join(_SEP + f"${i}" for i in range(1, 10))
 
 
 def log_groups(log: Column | str) -> Column:
     """ARRAY of ['', g1, ..., g9] for a matching line; shorter (or NULL) otherwise."""
     log = col_of(log)
-    fast = F.split(F.regexp_replace(log, _REWRITE_PATTERN, _REWRITE_TO), _SEP)
+    fast = F.split(F.regexp_replace(log, REWRITE_PATTERN, REWRITE_TO), _SEP)
     slow = F.when(
         log.rlike(SEARCH_PATTERN),
         F.array(F.lit(""), *[F.regexp_extract(log, SEARCH_PATTERN, i) for i in range(1, 10)]),
@@ -71,7 +71,7 @@ def log_groups(log: Column | str) -> Column:
 def log_time_honoured_ms(time_text: Column | str) -> Column:
     """Epoch ms of a log time text at its written offset; NULL if it is no valid time."""
     time_text = col_of(time_text)
-    well_formed = time_text.rlike(_WELL_FORMED_TIME)
+    well_formed = time_text.rlike(WELL_FORMED_TIME)
     return F.when(well_formed, F.unix_millis(F.try_to_timestamp(time_text, F.lit(LOG_TIME_FORMAT))))
 
 

@@ -49,6 +49,11 @@ def has_bad_escape(query: Column | str) -> Column:
 _FOUND = "\u0001"
 
 
+def key_pattern(key: str) -> str:
+    """Matches "&" + query as a whole if it has the key; its group is the last value."""
+    return r"(?s)\A.*&" + re.escape(key) + r"(?:=([^&=]*)[^&]*)?(?:&.*)?\z"
+
+
 def last_value(decoded: Column, key: str) -> Column:
     """Value of the last "&"-separated part whose key is `key`, or NULL if no part has it.
 
@@ -56,8 +61,7 @@ def last_value(decoded: Column, key: str) -> Column:
     followed by "=", "&" or the end selects the last occurrence, and the
     value is the text up to the next "=" or "&".
     """
-    pattern = r"(?s)\A.*&" + re.escape(key) + r"(?:=([^&=]*)[^&]*)?(?:&.*)?\z"
-    rewritten = F.regexp_replace(F.concat(F.lit("&"), decoded), pattern, _FOUND + "$1")
+    rewritten = F.regexp_replace(F.concat(F.lit("&"), decoded), key_pattern(key), _FOUND + "$1")
     return F.when(F.startswith(rewritten, F.lit(_FOUND)), F.substring(rewritten, 2, 1 << 30))
 
 

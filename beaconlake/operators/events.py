@@ -126,6 +126,16 @@ def with_event_time(df: DataFrame, ts_col: str = "ts", out_col: str = "time_ltz"
     return df.withColumn(out_col, instant(col_of(ts_col)))
 
 
+def clocked_by_arrival(df: DataFrame, ts_col: str = "ts", arrival_col: str = "kafka_ts") -> DataFrame:
+    """Events whose client time may not run ahead of their arrival: `ts` becomes the smaller of the two.
+
+    One client clock far in the future would otherwise close every window of a
+    stream. Times outside the years 0001-9999 become NULL.
+    """
+    ts = F.col(ts_col)
+    return df.withColumn(ts_col, F.when(in_instant_range(ts), F.least(ts, F.unix_millis(arrival_col))))
+
+
 def event_message(df: DataFrame, out_col: str = "value") -> DataFrame:
     """Add the event as the keyless JSON message of the event topic."""
     return df.withColumn(out_col, jsontext.render_object(*[F.col(f) for f in EVENT_FIELDS]))

@@ -119,24 +119,25 @@ def events_to_daily_event_index(records: DataFrame, write_documents, checkpoint:
     return runner.start(parsed, write, checkpoint, processing_time=processing_time, dedupe=dedupe)
 
 
-def timed_event_stream(records: DataFrame) -> DataFrame:
+def timed_event_stream(records: DataFrame, guard_clocks: bool = False) -> DataFrame:
     """Tolerantly read event messages with their event time; malformed messages are skipped."""
     parsed = ev.parse_event_records(records)
-    rows = ev.typed_client_time(ev.accepted(parsed, keep=KEYS))
-    return ev.with_event_time(rows)
+    rows = ev.typed_client_time(ev.accepted(parsed, keep=[*KEYS, "kafka_ts"]))
+    return ev.with_event_time(ev.clocked_by_arrival(rows) if guard_clocks else rows)
 
 
 def events_to_minute_page_views(records: DataFrame, write_documents, checkpoint: str,
                                 prefix: str = PAGE_VIEW_INDEX_PREFIX, zone: str = ZONE, evt: str = "pv",
                                 size: str = "1 minute", delay: str = "5 seconds", dedupe: bool = True,
-                                processing_time: str | None = None) -> StreamingQuery:
+                                processing_time: str | None = None, guard_clocks: bool = False) -> StreamingQuery:
     """Event-topic messages to page views per event-time minute, app and URL.
 
     Each window is written once, to the index of its day, after the
     watermark passes its end. Malformed messages and unconvertible times are
-    skipped without failing the job.
+    skipped without failing the job. With `guard_clocks` no client time counts
+    as later than its message's arrival, so a wrong clock closes no window early.
     """
-    counts = stream_window_counts(timed_event_stream(records), zone, evt=evt, size=size, delay=delay,
+    counts = stream_window_counts(timed_event_stream(records, guard_clocks), zone, evt=evt, size=size, delay=delay,
                                   dedupe=dedupe)
     docs = ev.with_daily_index(counts, prefix, "wStart")
     return runner.start(docs, runner.fan_out((lambda b: b, write_documents)), checkpoint,

@@ -39,7 +39,9 @@ def index_folder_writer(root: str):
 
 
 def read_index_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every document written under `root`, with its `index_name`, in the column order of `schema`."""
+    """Every document written under `root`, with its `index_name`, in the column order of `schema`; none before the first."""
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], schema)
     doc_schema = T.StructType([f for f in schema.fields if f.name != "index_name"])
     df = spark.read.schema(doc_schema).option("timestampNTZFormat", WALL_CLOCK_FORMAT).json(root)
     if "index_name" not in df.columns:  # no document has been written yet
@@ -109,13 +111,10 @@ def upsert_index_folder(spark: SparkSession, root: str, delivery: DataFrame, key
     touched = [f.removeprefix("index_name=") for f in fs.folder_names(spark, f"{work}/new") if f.startswith("index_name=")]
     if not touched:
         return
-    merged = new
-    if fs.exists(spark, root):
-        later = new.select(*[F.col(k).alias(f"new_{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
-        held = read_index_folder(spark, root, schema).where(F.col("index_name").isin(touched))
-        merged = new.unionByName(held.join(later, same, "left_anti"))
-    write_indices(merged, f"{work}/merged")
+    later = new.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+    held = read_index_folder(spark, root, schema).where(F.col("index_name").isin(touched))
+    write_indices(new.unionByName(held.join(later, same, "left_anti")), f"{work}/merged")
     write_indices(read_index_folder(spark, f"{work}/merged", schema), root)
 
 
