@@ -57,33 +57,84 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(words: Column, size: int) -> Column:
-    """(`hash`, `free`) of every window of `plain_words`, in order, first with names as placeholders, then as words.
+def _word_hashes(words: Column) -> Column:
+    return F.transform(F.split(words, r"\s+"), lambda w: F.xxhash64(w))
 
-    `free` windows are hashed by their template, those with too few plain words
-    by their literal words. Texts of fewer words have none.
-    """
-    literal = F.translate(words, NAME, "")
 
-    def windows(both: Column) -> Column:
-        template, plain = both["template"], both["plain"]
+def _rolled(hashes: Column, size: int) -> Column:
+    """Hashes of all windows of so many words from those of the words; the last `size` - 1 are not whole windows."""
+    def joined(a: Column, b: Column, shift: int) -> Column:
+        return F.zip_with(a, F.slice(b, shift + 1, 1 << 30), lambda x, y: F.xxhash64(x, y))
+
+    if size == 1:
+        return hashes
+    half = 1 << ((size - 1).bit_length() - 1)
+    if size == 2 * half:
+        return bound(_rolled(hashes, half), lambda w: joined(w, w, half))
+    return joined(_rolled(hashes, half), _rolled(hashes, size - half), half)
 
-        def window(i: Column) -> Column:
-            free = sum((template[i + k] > UNIT).cast("int") for k in range(size)) >= min(size, PLAIN_WORDS)
-            return F.struct(F.when(free, F.xxhash64(*(template[i + k] for k in range(size))))
-                            .otherwise(F.xxhash64(*(plain[i + k] for k in range(size)))).alias("hash"), free.alias("free"))
 
-        return F.when(F.size(plain) >= size, F.transform(F.sequence(F.lit(0), F.size(plain) - size), window))
+def _item_windows(items: DataFrame, size: int) -> DataFrame:
+    """(`item_id`, `item_at`, `hash`, `free`) of every window of items whose windows have so many words.
 
-    plain = F.split(literal, r"\s+").alias("plain")
-    return F.array(*(bound(F.struct(F.split(template_of(w), r"\s+").alias("template"), plain), windows)
-                     for w in (words, literal)))
+    A window is `free` if it is matched by its template: with names as
+    placeholders, and again with names as words. Windows with too few plain
+    words are matched by all their literal words.
+    """
+    literal = F.translate("words", NAME, "")
+
+    def placed(words: Column, template: Column, free: bool) -> DataFrame:
+        kinds = F.split(template, r"\s+")
+        n_plain = lambda i: F.size(F.filter(F.slice(kinds, i + 1, size), lambda w: w > UNIT))
+        windows = F.transform(F.slice(bound(_word_hashes(words), lambda h: _rolled(h, size)), F.lit(1), F.size(kinds) - size + 1),
+                              lambda h, i: F.struct(i.alias("at"), h.alias("hash"), (n_plain(i) >= min(size, PLAIN_WORDS)).alias("free")))
+        return (items.where(F.col("size") == size).select("item_id", F.explode(windows).alias("w"))
+                .select("item_id", F.col("w.at").alias("item_at"), "w.hash", "w.free").where(F.col("free") == free))
+
+    names_open, names_kept = template_of(F.col("words")), template_of(literal)
+    return (placed(names_open, names_open, True).union(placed(names_kept, names_kept, True))
+            .union(placed(literal, names_kept, False)).distinct())
+
+
+def _hash_filter(windows: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for every hash in `windows` and for few others, as 16 bits or more for each up to 4 million."""
+    longs = 1 << min(max(windows.count() // 4, 1).bit_length(), 16)
+    place = lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(longs - 1)).cast("int")
+    bit = lambda h: h.bitwiseAND(F.lit(63)).cast("int")
+    found = windows.groupBy(place(F.col("hash")).alias("place")).agg(F.collect_set(bit(F.col("hash"))).alias("bits"))
+    values = [0] * longs
+    for row in found.toLocalIterator():
+        value = sum(1 << b for b in row["bits"])
+        values[row["place"]] = value - (1 << 64) if value >> 63 else value
+    # One string that is turned into an array once, when the query is planned.
+    table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    return lambda h: F.getbit(table[place(h)], bit(h)) == 1
+
+
+def _text_windows(texts: DataFrame, sizes: list[int], wanted: Callable[[Column], Column], literal: bool) -> DataFrame:
+    """(`text_id`, `at`, `hash`) of the windows of `words` whose hash is `wanted`, for all sizes in one pass.
+
+    Each word is hashed once with names as placeholders and once as a word; `literal` adds windows of all literal words.
+    """
+    plain = F.translate("words", NAME, "")
+    readings = [template_of(F.col("words")), template_of(plain)] + [plain] * literal
 
+    def windows(size: int, hashes: Column) -> Column:
+        last = F.size(hashes["r0"]) - size
 
-def _placed_windows(df: DataFrame, key: str, words: Column, size: int, at: str) -> DataFrame:
-    """(`key`, `at`, `hash`, `free`) of all windows of so many words."""
-    return (df.where(words != "").select(key, F.explode(_windows(words, size)).alias("windows"))
-            .select(key, F.posexplode("windows").alias(at, "window")).select(key, at, "window.hash", "window.free"))
+        def found(rolled: Column) -> Column:
+            def of_reading(n: int) -> Column:
+                own = rolled[f"r{n}"]
+                new = lambda i: wanted(own[i]) & (own[i] != rolled[f"r{n - 1}"][i] if n else F.lit(True))
+                places = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: (last >= 0) & new(i))
+                return F.transform(places, lambda i: F.struct(i.alias("at"), own[i].alias("hash")))
+            return F.concat(*(of_reading(n) for n in range(len(readings))))
+
+        return bound(F.struct(*(_rolled(hashes[f"r{n}"], size).alias(f"r{n}") for n in range(len(readings)))), found)
+
+    hashes = F.struct(*(_word_hashes(r).alias(f"r{n}") for n, r in enumerate(readings)))
+    placed = bound(hashes, lambda h: F.concat(*(windows(size, h) for size in sizes)))
+    return texts.where("words <> ''").select("text_id", F.explode(placed).alias("w")).select("text_id", "w.at", "w.hash")
 
 
 def _slots(words: Column) -> Column:
@@ -107,23 +158,21 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     windows, or of those matched by template, occur in the text and, wherever
     they line up, each value behind a placeholder stands for one value only,
     and no two names for the same one. An item of fewer than `window` words is
-    one window. Items without words and NULL texts match nothing.
+    one window. Items of a single word, which any text may hold, match nothing,
+    nor do items without words and NULL texts.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     items = (benchmark.select(F.col(item).alias("item_id"), plain_words(F.col(item_text)).alias("words")).distinct()
-             .where("words <> ''").withColumn("size", F.least(F.size(F.split("words", r"\s+")), F.lit(window))).checkpoint())
+             .withColumn("size", F.least(F.size(F.split("words", r"\s+")), F.lit(window))).where("size > 1").checkpoint())
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [window]
-    item_windows = reduce(DataFrame.union, (
-        _placed_windows(items.where(F.col("size") == n), "item_id", F.col("words"), n, "item_at") for n in sizes))
-    item_windows = item_windows.distinct().checkpoint()
+    item_windows = reduce(DataFrame.union, (_item_windows(items, n) for n in sizes)).checkpoint()
     lengths = item_windows.groupBy("item_id").agg(
         F.count_distinct("item_at").alias("item_windows"),
         F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("free_windows"))
 
     worded = texts.select(F.xxhash64(text).alias("text_id"), plain_words(F.col(text)).alias("words"))
-    small = broadcast_if_small(item_windows)
-    hits = reduce(DataFrame.union, (
-        _placed_windows(worded, "text_id", F.col("words"), n, "at").drop("free").join(small, "hash") for n in sizes))
+    literal = not item_windows.where("NOT free").isEmpty()
+    hits = _text_windows(worded, sizes, _hash_filter(item_windows), literal).join(broadcast_if_small(item_windows), "hash")
     hits = (hits.select("text_id", "item_id", "item_at", "free", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct().checkpoint())
 
@@ -141,13 +190,20 @@ def contaminated_texts(texts: DataFrame, benchmark: DataFrame, *, text: str = "t
     name = F.when(F.col("named"), F.col("value"))
     agree = ((F.count_distinct("item_value") == F.count_distinct("item_value", "value"))
              & (F.count_distinct(name) == F.count_distinct("item_value", name)))
-    changed = F.count_distinct(F.when(F.col("item_value") != F.col("value"), F.col("item_value")))
     lined_up = (expected.join(found, ["text_id", "at"]).groupBy("text_id", "item_id", "shift")
-                .agg(agree.alias("consistent"), changed.alias("changed")))
+                .agg(agree.alias("consistent"), F.collect_set(F.struct("item_value", "value")).alias("pairs")))
+
+    # Words may be put in or left out within a copy, which shifts what follows. The shift with most windows sets the
+    # values; others add their windows unless they give one of the item's values another meaning.
     agreed = hits.join(lined_up, ["text_id", "item_id", "shift"], "left").where("coalesce(consistent, true)")
-    return (agreed.groupBy("text_id", "item_id")
-            .agg(F.count_distinct("item_at").alias("n"),
-                 F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("n_free"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
+    main = (agreed.groupBy("text_id", "item_id", "shift").agg(F.count_distinct("item_at").alias("n"), F.first("pairs").alias("pairs"))
+            .groupBy("text_id", "item_id").agg(F.max_by("pairs", F.struct("n", "shift")).alias("main")))
+    clash = F.exists("pairs", lambda p: F.exists("main", lambda m: (m["item_value"] == p["item_value"]) & (m["value"] != p["value"])))
+    whole = agreed.join(main, ["text_id", "item_id"]).where(~F.coalesce(clash, F.lit(False)))
+    changed = F.size(F.filter(F.coalesce("main", F.array()), lambda m: m["item_value"] != m["value"]))
+    return (whole.groupBy("text_id", "item_id")
+            .agg(F.count_distinct("item_at").alias("n"), F.count_distinct(F.when(F.col("free"), F.col("item_at"))).alias("n_free"),
+                 F.max(changed).alias("changed_slots"))
             .join(lengths, "item_id").withColumn("coverage", F.greatest(
                 F.col("n") / F.col("item_windows"), F.expr("try_divide(n_free, free_windows)")))
             .where(F.col("coverage") >= min_coverage)
@@ -168,6 +224,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """`docs` without the documents that hold a benchmark item; NULL texts stay."""
-    found = contaminated_texts(docs.select(text), benchmark, text=text, **options).select("text_id").distinct()
+    found = contaminated_texts(docs.select(text), benchmark, text=text, **options).select(F.col("text_id").alias("__leaked")).distinct()
     marked = docs.withColumn("__text_id", F.xxhash64(text))
-    return marked.join(broadcast_if_small(found), F.col("__text_id") == F.col("text_id"), "left_anti").drop("__text_id")
+    return marked.join(broadcast_if_small(found), F.col("__text_id") == F.col("__leaked"), "left_anti").drop("__text_id")

@@ -4,7 +4,7 @@ import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Columns that operators add; here they belong to the caller.
-CLASHES = {c: "1" for c in ("kept", "shard", "epoch", "score", "n_tokens", "fingerprint", "lang_pred", "n", "word", "hash")}
+CLASHES = {c: "1" for c in ("kept", "shard", "epoch", "score", "n_tokens", "fingerprint", "lang_pred", "n", "word", "hash", "text_id", "item_id")}
 SYLLABLES = {"en": "th er ing on and the st ou".split(), "fr": "eau é que ou le tion è ment".split()}
 
 

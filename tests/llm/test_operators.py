@@ -166,6 +166,8 @@ def test_changed_questions_are_found(spark):
 
 # Made-up questions: (item, text, whether the text holds it).
 SALE = "Natalia sold clips to 48 of her friends in April. Natalia then sold half as many clips to her other friends in May."
+BAKERY = ("At the small bakery near the old harbour a woman called Alice baked many loaves of dark bread every single morning, "
+          "of which Alice sold about half before noon and gave the rest to people who had nothing else to eat that day.")
 FRUIT = "On Monday the boy bought 3 apples at the market and then he also bought 5 pears for his old mother."
 COPIES = {
     "name at sentence starts": (SALE, SALE.replace("Natalia", "Maria"), True),
@@ -178,6 +180,11 @@ COPIES = {
     "short": ("Who painted Guernica?", "who painted guernica", True),
     "short and other": ("Who painted Guernica?", "Who painted Olympia?", False),
     "numbers that become equal": (FRUIT, FRUIT.replace("3", "4").replace("5", "4"), True),
+    "a word put in": (BAKERY, BAKERY.replace("Alice", "Maria").replace("the rest", "all the rest"), True),
+    "two names for one": (BAKERY, BAKERY.replace("Alice", "Maria", 1).replace("Alice", "Peter"), False),
+    "two names for one, a word put in": (BAKERY, BAKERY.replace("Alice", "Maria", 1).replace("which Alice", "which then Peter"), False),
+    "number": ("42", "it was 42 then", False),
+    "word": ("Yes", "he said yes", False),
     "question and statement": ("What is the capital of France?", "Paris is the capital of France.", False),
 }
 
