@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # random bytes in base64 come to 0.80 at 1 KB and stay above 0.75 at any length.
 DOCUMENT_BANDS = ((0, 0.30, 1.10), (512, 0.28, 0.90), (2048, 0.25, 0.745), (4096, 0.25, 0.70), (16384, 0.20, 0.70),
                   (262144, 0.12, 0.70))
-CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.70)
+# (Bytes of a chunk, lowest and highest ratio); texts are cut into the largest that they fill.
+CHUNKS = ((4096, 0.22, 0.70), (1024, 0.20, 0.95))
 MAX_BAD_CHUNKS = 0.25
 LEVEL = 3
 
@@ -51,13 +51,13 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     base_failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     ratio = len(compressor.compress(raw)) / len(raw) if raw else 0.0
-    chunks = [*range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    if chunks and len(raw) % CHUNK_BYTES:
-        chunks.append(len(raw) - CHUNK_BYTES)
+    size, least, most = next((c for c in CHUNKS if len(raw) >= c[0]), CHUNKS[-1])
+    chunks = [*range(0, len(raw) - size + 1, size)]
+    if chunks and len(raw) % size:
+        chunks.append(len(raw) - size)
     view, bad = memoryview(raw), 0
     for start in chunks:
-        shrunk = len(compressor.compress(view[start:start + CHUNK_BYTES])) / CHUNK_BYTES
-        bad += not CHUNK_BAND[0] <= shrunk <= CHUNK_BAND[1]
+        bad += not least <= len(compressor.compress(view[start:start + size])) / size <= most
     low, high = band(len(raw))
     return (len(words), len(text or "") - (len(raw) - len(raw.translate(None, WHITE))),
             len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeats, base_failed,
@@ -75,8 +75,9 @@ def compression_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A document stays if it has 50 words or more, no more than half of them in
     repeated 3-word windows, a compression ratio inside the band for its
-    length, and at most a quarter of its 4 KB chunks outside the chunk band. The
-    last chunk covers the final 4 KB; shorter texts are judged as a whole. NULL and empty texts have no words and are not kept. Rows are judged
+    length, and at most a quarter of its chunks outside their band. Chunks have
+    4 KB, those of shorter texts 1 KB; the last one covers the end of the text.
+    Texts below 1 KB are judged as a whole. NULL and empty texts have no words and are not kept. Rows are judged
     one by one, so repeated rows agree, and columns of the same names are
     replaced.
     """

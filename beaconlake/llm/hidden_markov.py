@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beaconlake.fs import ensure_checkpoint_dir
+from beaconlake.llm.by_value import share, shared
 from beaconlake.llm.token_counts import groups_of
 
 STATES = 8
@@ -190,7 +191,7 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> n
 def class_sequences(training: DataFrame, text: str, frequent: Broadcast) -> DataFrame:
     """(`classes`): the word classes of all texts, two bytes each, cut into sequences."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = Codes(frequent.value)
+        codes = Codes(shared(frequent))
         for batch in batches:
             for group in groups_of(batch["text"].tolist(), CHARACTERS_AT_ONCE):
                 words = [tokens_of(t) for t in group]
@@ -207,15 +208,15 @@ def train(training: DataFrame, text: str, frequent: Broadcast, shares: np.ndarra
     spark, model = training.sparkSession, Model.first(shares)
     sequences = class_sequences(training, text, frequent).checkpoint()
     for _ in range(STEPS):
-        now = spark.sparkContext.broadcast(model)
+        now = share(spark, model)
 
         def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((CLASSES + STATES + 1, STATES))
+            total, current = np.zeros((CLASSES + STATES + 1, STATES)), shared(now)
             for batch in batches:
                 for i in range(0, len(batch), SEQUENCES_AT_ONCE):
                     group = batch["classes"].iloc[i:i + SEQUENCES_AT_ONCE].tolist()
                     classes = np.frombuffer(b"".join(group), np.uint16).astype(np.int64)
-                    total += expected_counts(now.value, classes, np.array([len(s) // 2 for s in group]))
+                    total += expected_counts(current, classes, np.array([len(s) // 2 for s in group]))
             out = pd.DataFrame(total, columns=COLUMNS)
             out.insert(0, "row", range(len(total)))
             yield out[total.any(axis=1)]
@@ -241,7 +242,7 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
     ensure_checkpoint_dir(spark)
     counts = word_counts(training, text).checkpoint()
     top = frequent_words(counts)
-    frequent = spark.sparkContext.broadcast(Frequent(
+    frequent = share(spark, Frequent(
         [bytes(r["word"]) for r in top], np.array([i if i < OWN else r["class"] for i, r in enumerate(top)], np.int64),
         np.array([r["n"] for r in top], np.int64)))
     # Tokens and distinct words of each class; words with a class of their own leave their ending's.
@@ -254,14 +255,14 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
         n[r["class"]] -= r["n"]
         distinct[r["class"]] -= 1
     shares = (n + 1) / (n + 1).sum()
-    model = spark.sparkContext.broadcast(train(training, text, frequent, shares))
+    model = share(spark, train(training, text, frequent, shares))
     rest = np.log10(n + distinct + 1)
     unigram = float(np.log10(total + vocabulary + 1))
     tables = spark.sparkContext.broadcast(rest)
 
     @F.pandas_udf("n_tokens long, n_near long, near double, near_base double, rare array<binary>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codes = Codes(frequent.value)
+        codes, trained = Codes(shared(frequent)), shared(model)
         within = np.where(codes.classes < OWN, 0.0, codes.logs - tables.value[codes.classes])
         for batch in batches:
             out = []
@@ -271,7 +272,7 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
                 starts = np.cumsum(np.r_[0, lengths[:-1]])
                 flat = list(chain.from_iterable(words))
                 numbers = codes.of(flat)
-                scores = log_likelihoods(model.value, codes.classes[numbers], lengths)
+                scores = log_likelihoods(trained, codes.classes[numbers], lengths)
                 scores += np.add.reduceat(within[numbers], starts)
                 far = np.flatnonzero(numbers >= codes.rare)
                 cuts = np.searchsorted(far, np.r_[starts, len(flat)]).tolist()

@@ -39,7 +39,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and line counts of each document and whether compression bands keep it."""
-    return compression_quality(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    judged = compression_quality(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "zstd_ratio", "n_chunks", "n_bad_chunks")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

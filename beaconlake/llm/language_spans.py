@@ -3,12 +3,12 @@ each word, and a Viterbi path with a price for switching labels the spans."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ MAX_LANGUAGES = 500
 SWITCH_PRICE = 12.0
 CACHED_WORDS = 300_000
 CHARACTERS_AT_ONCE = 3_000_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def letter_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

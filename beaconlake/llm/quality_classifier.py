@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.llm.by_value import share, shared
 from beaconlake.llm.token_counts import groups_of
 
 # Words share this many vectors by hash, so the vector table has a fixed size.
@@ -162,8 +163,8 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
     spark = docs.sparkSession
     vectors = spark.sparkContext.broadcast(word_vectors(docs, text))
     known = labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label).distinct()
-    share = MAX_LABELLED / max(MAX_LABELLED, known.count())
-    drawn = known.where(F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1 << 20)) < share * (1 << 20)).select(
+    drawn_part = MAX_LABELLED / max(MAX_LABELLED, known.count())
+    drawn = known.where(F.pmod(F.xxhash64(F.lit("quality"), key), F.lit(1 << 20)) < drawn_part * (1 << 20)).select(
         F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
 
     def pooled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,13 +180,13 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
               .mapInPandas(pooled, "key long, label double, x array<float>")
               .groupBy("key").agg(F.min("label").alias("label"), F.min("x").alias("x")).toPandas())
     x = np.array(sample["x"].tolist(), np.float64).reshape(len(sample), 2 * SIZE + 1)
-    network = spark.sparkContext.broadcast(fit(x, sample["label"].to_numpy(np.float64)))
+    network = share(spark, fit(x, sample["label"].to_numpy(np.float64)))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        buckets = Buckets()
+        buckets, net = Buckets(), shared(network)
         for batch in batches:
-            done = [network.value.score(pool(vectors.value, *buckets.of(group)))
+            done = [net.score(pool(vectors.value, *buckets.of(group)))
                     for group in groups_of([t or "" for t in batch], CHARACTERS_AT_ONCE)]
             yield pd.Series(np.concatenate(done) if done else [], dtype="float64")
 

@@ -11,6 +11,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconlake.llm.by_value import share, shared
+
 # The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = np.iinfo(np.int32).max
@@ -146,11 +148,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", limit
     Special tokens written out in a text count as one token each. NULL texts
     count as empty: no bytes, no tokens. Columns of the same names are replaced.
     """
-    table = docs.sparkSession.sparkContext.broadcast(MergeTable.load(tokenizer_file))
+    table = share(docs.sparkSession, MergeTable.load(tokenizer_file))
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(table.value)
+        counter = TokenCounter(shared(table))
         for batch in batches:
             yield pd.Series([n for group in groups_of([t or "" for t in batch], CHARACTERS_AT_ONCE)
                              for n in counter.count(group)], dtype="int64")

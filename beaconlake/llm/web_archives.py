@@ -66,10 +66,14 @@ def read_record(data: bytes) -> dict:
     number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
     size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
-    digest = base64.b32decode(fields.get("warc-payload-digest", "").removeprefix("sha1:")).hex()
+    stated = fields.get("warc-payload-digest", "")
+    known = re.fullmatch("sha1:([A-Z2-7]{32})", stated)
+    digest = base64.b32decode(known[1]).hex() if known else None
     out = {"page_id": number("warc-record-id"), "target_uri": fields.get("warc-target-uri"),
            "record_type": fields["warc-type"], "refers_to": number("warc-refers-to"),
            "payload_bytes": int(size[1]) if size else None, "payload_digest": digest}
+    if stated and not known:
+        out["problem"] = f"payload digest {stated[:80]} is no SHA-1 in base32"
     if fields["warc-type"] == "revisit":
         return out
     if size and len(payload) != int(size[1]):

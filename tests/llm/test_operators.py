@@ -24,7 +24,7 @@ from beaconlake.llm.simhash_links import fingerprint_links, simhash_groups
 from beaconlake.llm.source_mixing import leaf_budgets, mix_sources
 from beaconlake.llm.template_decontamination import leaked_items, without_leaks
 from beaconlake.llm.token_counts import count_tokens
-from beaconlake.llm.web_archives import DICTIONARY_FRAME, read_archives, read_frames, write_archives
+from beaconlake.llm.web_archives import DICTIONARY_FRAME, read_archives, read_frames, read_record, record, write_archives
 from tests.llm.rows import CLASHES, SCHEMA, documents, prose
 
 
@@ -151,6 +151,16 @@ def test_simhash_of_documents(spark, docs):
     assert got[40].component_id == 2 and got[41].component_id == got[42].component_id == got[43].component_id == 41
 
 
+def test_quality_of_texts_that_fill_no_large_chunk():
+    advert = "buy one now and get another for free today " * 24
+    judge = lambda t: measure(t, zstandard.ZstdCompressor())[-1]
+    rng = random.Random(5)  # made-up words
+    good = " ".join("".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(2, 7))) for _ in range(300))[:1100]
+    assert judge(good) and judge(good + " " + good[::-1]) and not judge(good + " " + advert) and not judge(advert + " " + good)
+    for name in ("en", "fr"):
+        assert judge(prose(6, 400, name)[:2000])
+
+
 def test_changed_questions_are_found(spark):
     item = "Yesterday the farmer called Alice sold 12 kg of apples to Bob, and then Alice gave 5 apples back to the old man."
     swapped = item.replace("Alice", "Maria").replace("12", "30").replace("5", "7")
@@ -320,3 +330,19 @@ def test_unigram_scores_are_exact(spark, docs, monkeypatch):
         own = tokens(r.text)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
+
+
+def test_a_foreign_digest_costs_only_its_own_record():
+    good = record(1, "https://e.org", b"<p>one</p>", None, "2026-01-01T00:00:00Z")
+    head, tail = good.split(b"sha1:")
+    foreign = head + b"sha256:" + tail
+    length = len(good.split(b"\r\n\r\n")[0])
+    assert read_record(good).get("problem") is None and length
+    out = read_record(foreign)
+    assert "no SHA-1" in out["problem"] and (out["page_id"], out["payload"], out["payload_digest"]) == (1, b"<p>one</p>", None)
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50), "en") for i in range(5)] + [(9, "\u00bd \u00b2 \u2167 12", None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in language_spans(docs, docs).where("doc_id = 9").collect()] == ["und"]
