@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions import logline
-from beaconlake.functions.timecols import day_text, wall_clock_seconds
+from beaconlake.functions.timecols import wall_clock_seconds
 from beaconlake.operators.messages import fenced
 from beaconlake.schemas import ACCESS_LOG_FIELDS
 
@@ -100,9 +100,3 @@ def access_log_documents(df: DataFrame, zone: str, keep=()) -> DataFrame:
     cols = [wall_clock_seconds("time_local", zone).alias(f) if f == "time_local" else F.col(f)
             for f in ACCESS_LOG_FIELDS]
     return df.select(*keep, *cols, F.col("time_local").alias("ts"))
-
-
-def with_daily_index(df: DataFrame, prefix: str, wall_col: str) -> DataFrame:
-    """Prepend `index_name` = prefix-yyyy-MM-dd of the row's own wall clock."""
-    name = F.concat(F.lit(prefix + "-"), day_text(wall_col)).alias("index_name")
-    return df.select(name, *df.columns)

@@ -2,8 +2,8 @@
 
 Each function takes a SparkSession and a data folder of landed topics and
 returns a DataFrame; nothing is collected. Parsing is a narrow per-row step;
-the only shuffle is the one that keeps each message once, placed after the
-filters and projections so only the output columns move.
+the only shuffle deals the messages out by their coordinates when they are
+read, so that copies meet and a large file is parsed by many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconlake.operators import access_logs as al
+from beaconlake.operators import events as ev
 from beaconlake.operators.messages import once_per_message
 from beaconlake.plans.landed import (
     LOG_INDEX_PREFIX, RAW_LOGS, REPLAY_FALLBACK_MS, ZONE, landed,
@@ -51,5 +52,5 @@ def log_documents(spark: SparkSession, data_dir: str, prefix: str = LOG_INDEX_PR
                   zone: str = ZONE, fallback_ms: int | None = REPLAY_FALLBACK_MS) -> DataFrame:
     """Log documents routed to daily indices, as the log-to-index job writes them."""
     rows = al.structure_access_logs(parsed_raw_logs(spark, data_dir), keep=KEYS, fallback_ms=fallback_ms)
-    docs = al.with_daily_index(al.access_log_documents(rows, zone, keep=KEYS), prefix, "time_local")
+    docs = ev.with_daily_index(al.access_log_documents(rows, zone, keep=KEYS), prefix, "time_local")
     return once_per_message(docs)

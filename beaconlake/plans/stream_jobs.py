@@ -61,7 +61,7 @@ def access_messages_to_table(records: DataFrame, write_records, checkpoint: str,
 
 def log_documents_of(tagged: DataFrame, prefix: str, zone: str, fallback_ms: int | None, keys=KEYS) -> DataFrame:
     rows = al.structure_access_logs(tagged, keep=keys, fallback_ms=fallback_ms)
-    return al.with_daily_index(al.access_log_documents(rows, zone, keep=keys), prefix, "time_local")
+    return ev.with_daily_index(al.access_log_documents(rows, zone, keep=keys), prefix, "time_local")
 
 
 def logs_to_daily_log_index(lines: DataFrame, write_documents, checkpoint: str, prefix: str = LOG_INDEX_PREFIX,
