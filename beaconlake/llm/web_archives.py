@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"
-# A skippable frame of no bytes. It ends each record where a text file has its line ends.
+# A skippable frame of no bytes. It ends each archive where a text file has its line ends.
 EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The dictionary is trained on the first bytes of about so many pages, drawn by hash.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4096, 65536
 LEVEL = 3
-# Pages in one archive at most, so that a large partition gives several files of a size that tasks can read.
-RECORDS_PER_FILE = 10_000
+# Compressed records in one archive. Tasks write and read an archive as one row, so this bounds their memory.
+ARCHIVE_BYTES = 32 << 20
 # Equal payloads are dealt out over so many join keys.
 SALTS = 64
 
@@ -127,8 +127,8 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", payload: str = "html",
                    date: str = "2026-01-01T00:00:00Z", min_revisit_bytes: int = 1000,
-                   records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write `pages` as archives of fewer than `records_per_file` records each to a new folder.
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write `pages` as archives to a new folder. An archive's records take `archive_bytes` at most, or are a single one.
 
     Of equal payloads of at least `min_revisit_bytes` the page with the largest
     key is stored as a response; the others only refer to it. NULL payloads are
@@ -152,25 +152,30 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
         2 * SAMPLE_PAGES).collect()
     dictionary = train_dictionary([bytes(r["sample"]) for r in chosen])
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(
             level=LEVEL, write_checksum=True, dict_data=zstandard.ZstdCompressionDict(dictionary))
         lead = DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary
-        written = 0
+        done, size = [lead], 0
+
+        def archive() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"archive": pa.array([b"".join(done)], pa.binary())})
+
         for batch in batches:
-            done = []
-            for r in batch.to_pylist():
-                # Spark starts a new file after every so many lines; each file begins with the dictionary.
-                if written % records_per_file == 0:
-                    done.append(lead)
-                    written += 1
-                done.append(writer.compress(record(r["page_id"], r["url"], r["payload"], r["refers_to"], date)))
-                written += 1
-            yield pa.RecordBatch.from_pydict({"frame": pa.array(done, pa.binary())})
-
-    (referred.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", records_per_file)
-     .text(folder))
+            for row in batch.to_struct_array():
+                r = row.as_py()
+                frame = writer.compress(record(r["page_id"], r["url"], r["payload"], r["refers_to"], date))
+                if size and size + len(frame) > archive_bytes:
+                    yield archive()
+                    done, size = [lead], 0
+                done.append(frame)
+                size += len(frame)
+        if size:
+            yield archive()
+
+    # Every row becomes a file of its own.
+    (referred.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

@@ -243,9 +243,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert whole[:4] == DICTIONARY_FRAME
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "cut.warc.zst").write_bytes(whole[:-40])
-    write_archives(df.coalesce(1), f"file://{tmp_path}/c", records_per_file=3)
+    write_archives(df.coalesce(1), f"file://{tmp_path}/c", archive_bytes=700)
     files = [p.read_bytes() for p in (tmp_path / "c").glob("part-*")]
-    assert max(len(list(read_frames(f))) for f in files) == 2 and all(f[:4] == DICTIONARY_FRAME for f in files)
+    counts = [len(list(read_frames(f))) for f in files]
+    sizes = [len(f) - 8 - int.from_bytes(f[4:8], "little") - 8 for f in files]
+    assert all(f[:4] == DICTIONARY_FRAME for f in files) and max(counts) > 1 and len(files) > 2
+    assert all(size <= 700 or n == 1 for n, size in zip(counts, sizes)) and max(sizes) > 700
     again = read_archives(spark, f"file://{tmp_path}/c").drop("archive", "offset").collect()
     assert sorted(map(str, again)) == sorted(str(r) for r in read_archives(spark, f"file://{tmp_path}/a").drop(
         "archive", "offset").collect())
