@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ STEPS = 6
 # In training, texts are cut into sequences of so many tokens. Scores run over whole texts.
 SEQUENCE = 256
 END = b""
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 8_000_000
 SEQUENCES_AT_ONCE = 2048
 COUNTED_AT_ONCE = 400_000
 COLUMNS = [f"s{i}" for i in range(STATES)]
@@ -100,18 +101,19 @@ class Codes:
     """
 
     def __init__(self, frequent: Frequent):
-        self.ranks = {w: i for i, w in enumerate(frequent.words)}
-        self.rare = len(self.ranks)
-        self.known = dict(self.ranks)
+        self.words = pa.array(frequent.words, pa.binary())
+        self.rare = len(self.words)
         self.classes = np.r_[frequent.classes, OWN + np.arange(ENDINGS)].astype(np.int64)
         self.logs = np.r_[np.log10(frequent.counts + 1.0), np.zeros(ENDINGS)]
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > 4 * AT_HAND:
-            self.known = dict(self.ranks)
-        for w in set(words).difference(self.known):
-            self.known[w] = self.rare + zlib.crc32(w[-3:]) % ENDINGS
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        """The number of each word; each distinct word and each distinct ending is looked up once."""
+        found = pa.array(words, pa.binary()).dictionary_encode()
+        ranks = pc.fill_null(pc.index_in(found.dictionary, self.words), -1).to_numpy()
+        endings = pc.binary_slice(found.dictionary, -3).dictionary_encode()
+        hashed = np.array([zlib.crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], np.int64)
+        numbers = np.where(ranks < 0, self.rare + hashed[endings.indices.to_numpy()], ranks)
+        return numbers[found.indices.to_numpy()]
 
 
 class Model:
@@ -146,13 +148,15 @@ def _by_length(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def log_likelihoods(model: Model, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """log10 probability of each class sequence, by the forward recursion scaled at every step."""
     order, starts, active = _by_length(lengths)
+    # A row for each state, so that every operation runs over long rows.
+    emits, back = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
     result = np.zeros(len(lengths))
-    state = np.tile(model.start, (len(lengths), 1))
+    state = np.tile(model.start[:, None], len(lengths))
     for step, n in enumerate(active):
-        now = state[:n] if step == 0 else state[:n] @ model.moves
-        now = now * model.emits[classes[starts[:n] + step]]
-        scale = now.sum(1)
-        state[:n] = now / scale[:, None]
+        now = state if step == 0 else back @ state[:, :n]
+        now = now * emits.take(classes[starts[:n] + step], axis=1)
+        scale = now.sum(0)
+        state = now / scale
         result[:n] += np.log10(scale)
     out = np.empty(len(lengths))
     out[order] = result
@@ -229,8 +233,9 @@ def train(training: DataFrame, text: str, frequent: Broadcast, shares: np.ndarra
     return model
 
 
-def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
+def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text",
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """`docs`, or only the given columns of it, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     `score` is the model's exact log10 probability of the whole text,
     `base_score` that of a unigram model with one added to each count; both
@@ -285,8 +290,9 @@ def sequence_scores(docs: DataFrame, training: DataFrame, text: str = "text") ->
                 {c: [] for c in ("n_tokens", "n_near", "near", "near_base", "rare")})
 
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    unwanted = [c for c in docs.columns if columns is not None and c not in columns]
     measured = (docs.drop(*new).withColumn("__row", F.monotonically_increasing_id())
-                .withColumn("__near", measure(F.col(text).cast("string"))).checkpoint())
+                .withColumn("__near", measure(F.col(text).cast("string"))).drop(*unwanted).checkpoint())
     # Counts of the other words are joined by word.
     rare = measured.select("__row", F.explode("__near.rare").alias("word"))
     far = (rare.join(counts.select("word", "n"), "word").groupBy("__row")

@@ -117,7 +117,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each document under a hidden Markov and a unigram model of six sevenths of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return sequence_scores(docs, docs.where(~held_out(7, 2))).select(
+    return sequence_scores(docs, docs.where(~held_out(7, 2)), columns=["doc_id"]).select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
