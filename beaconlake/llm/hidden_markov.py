@@ -35,7 +35,7 @@ STEPS = 6
 # In training, texts are cut into sequences of so many tokens. Scores run over whole texts.
 SEQUENCE = 256
 END = b""
-CHARACTERS_AT_ONCE = 8_000_000
+CHARACTERS_AT_ONCE = 4_000_000
 SEQUENCES_AT_ONCE = 2048
 COUNTED_AT_ONCE = 400_000
 COLUMNS = [f"s{i}" for i in range(STATES)]
