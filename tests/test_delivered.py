@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.sources.topics import read_landed_topic_stream
-from beaconlake.streaming.delivered import offset_bitmaps, undelivered
+from beaconlake.streaming.delivered import offset_bitmaps, once_per_message, undelivered
 from beaconlake.streaming.runner import drain, start
 
 BASE = datetime.datetime(2026, 3, 6, 12)
@@ -61,3 +61,14 @@ def test_state_is_a_bit_for_each_message(spark):
     assert marks.agg(F.sum(F.length("bitmap"))).first()[0] <= 200_000 / 8 + 2 * 4096
     assert undelivered(messages, marks).isEmpty()
     assert undelivered(messages, marks.limit(0)).count() == 200_000
+
+
+def test_messages_without_copies_stay_where_they_lie(spark, tmp_path):
+    messages = spark.range(0, 4000, 1, 8).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "spark_partition_id() AS place")
+    seen = []
+
+    def write(df, i):
+        seen.append((df.count(), df.where("place != spark_partition_id()").count()))
+
+    once_per_message(write, f"file://{tmp_path}/delivered")(messages, 0)
+    assert seen == [(4000, 0)]
