@@ -92,3 +92,11 @@ def test_copies_count_once(spark):
     f.add([("pv", 10), ("pv", 20), ("cli", 70)])
     f.run()
     assert f.emitted() == [(0, 2)]
+
+
+def test_log_lines_are_parsed_after_their_copies_are_left_out(spark, monkeypatch):
+    started = []
+    monkeypatch.setattr(stream_jobs.runner, "start", lambda df, *_, **__: started.append(df.columns))
+    lines = spark.createDataFrame([], "kafka_partition int, kafka_offset long, kafka_ts timestamp, log string")
+    stream_jobs.logs_to_daily_log_index(lines, None, "no-checkpoint", dedupe=True)
+    assert started == [lines.columns]
