@@ -4,8 +4,9 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from beaconlake.plans import event_jobs, file_jobs
+from beaconlake.plans import event_jobs, file_jobs, landed
 
 AT = datetime.datetime(2026, 3, 6, 12, tzinfo=datetime.timezone.utc)
 NOON = 1772798400000
@@ -49,3 +50,15 @@ def test_exported_lines(spark, folder):
     lines = sorted(r.line for r in file_jobs.json_lines_export(spark, folder).collect() if "2026" in r.line or "1970" in r.line)
     assert lines == ['{"evt":"cli","app":null,"uid":null,"ts":-1,"url":null,"action":null,"log_ts":"1970-01-01 08:00:00"}',
                      '{"evt":"pv","app":"a","uid":"u","ts":1772798401234,"url":"/é","action":null,"log_ts":"2026-03-06 20:00:01"}']
+
+
+def test_large_topics_get_more_tasks(spark, tmp_path, monkeypatch):
+    topic = spark.range(4000).selectExpr("0 AS kafka_partition", "id AS kafka_offset", "timestamp_seconds(id) AS kafka_ts",
+                                         "sha2(string(id), 256) AS log")
+    topic.union(topic).coalesce(1).write.parquet(f"{tmp_path}/access_log_lines.parquet")
+    size = sum(f.stat().st_size for f in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(landed, "BYTES_PER_TASK", size // 40)
+    lines = landed.landed(spark, str(tmp_path), landed.RAW_LOGS).withColumn("task", F.spark_partition_id())
+    held = [r["count"] for r in lines.groupBy("task").count().collect()]
+    assert len(held) >= 40 and max(held) < 2 * 8000 / 40
+    assert lines.distinct().count() == 4000
